@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from procnet.functions.text import digits_only, strip_ws
 from procnet.sources.tables import Star
 
-ZERO = F.lit(0).cast("decimal(18,2)")
+
+def _zero() -> Column:
+    return F.lit(0).cast("decimal(18,2)")
+
 
 RECORD_COLUMNS = [
     "contract_id", "contract_number", "process_number", "description", "category",
@@ -49,9 +52,9 @@ def resolve_records(star: Star) -> DataFrame:
         F.col("orgao_entidade_id").alias("agency_id"),
         F.col("cnpj_contratada").alias("raw_supplier"),
         F.col("id_modalidade").alias("modality_id"),
-        F.coalesce("valor_inicial", ZERO).alias("initial_value"),
-        F.coalesce("valor_global", ZERO).alias("total_value"),
-        F.coalesce("valor_parcelas", ZERO).alias("installment_value"),
+        F.coalesce("valor_inicial", _zero()).alias("initial_value"),
+        F.coalesce("valor_global", _zero()).alias("total_value"),
+        F.coalesce("valor_parcelas", _zero()).alias("installment_value"),
         F.col("valor_global").alias("raw_total"),
         F.col("data_assinatura").alias("signed_on"),
         F.col("data_vigencia_inicio").alias("valid_from"),
