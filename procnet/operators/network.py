@@ -60,9 +60,8 @@ def supplier_shortest_path(suppliers: DataFrame, links: DataFrame, pairs: DataFr
         if frontier.isEmpty():
             break
         visited = visited.unionByName(frontier.select("source_id", "node")).checkpoint()
-        hit = (frontier.join(remaining, (frontier["source_id"] == remaining["source_id"])
-                             & (frontier["node"] == remaining["target_id"]))
-               .select(frontier["source_id"], remaining["target_id"], frontier["path_ids"])
+        hit = (frontier.join(remaining.withColumnRenamed("target_id", "node"), ["source_id", "node"])
+               .select("source_id", F.col("node").alias("target_id"), "path_ids")
                .checkpoint())
         found.append(hit)
         remaining = remaining.join(hit.select("source_id", "target_id"),

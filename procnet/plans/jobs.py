@@ -480,3 +480,39 @@ def stream_into(spark: SparkSession, source: str, stream_dir: str, outputs: tupl
         f"{root}/tables", f"{root}/checkpoint", outputs)
     query.awaitTermination()
     return f"{root}/tables"
+
+
+def stream_contract_ingest(spark: SparkSession, source: str, stream_dir: str,
+                           store: str | None = None, files_per_batch: int = 1) -> DataFrame:
+    """Ingest the contract files arriving in ``stream_dir``; returns the accepted contracts.
+
+    Rejected rows are kept in the store's ``quarantine`` table with the failing references.
+    """
+    root = stream_into(spark, source, stream_dir, ("contracts", "quarantine"), store, files_per_batch)
+    return contract_stream.stream_contracts(spark, root)
+
+
+def stream_quarantine(spark: SparkSession, store_tables: str) -> DataFrame:
+    """The quarantined rows of a contract stream, all batches together."""
+    return contract_stream.stream_table(spark, store_tables, "quarantine")
+
+
+def stream_split_alerts(spark: SparkSession, source: str, stream_dir: str,
+                        store: str | None = None, files_per_batch: int = 1) -> DataFrame:
+    """Split-purchase alerts raised while the contract files in ``stream_dir`` arrive."""
+    root = stream_into(spark, source, stream_dir, ("contracts", "split_alerts"), store, files_per_batch)
+    return contract_stream.stream_table(spark, root, "split_alerts").select(*pair_ops.SPLIT_COLUMNS)
+
+
+def stream_repeat_contracts(spark: SparkSession, source: str, stream_dir: str,
+                            store: str | None = None, files_per_batch: int = 1) -> DataFrame:
+    """Repeat-contract pairs reported while the contract files in ``stream_dir`` arrive."""
+    root = stream_into(spark, source, stream_dir, ("contracts", "repeat_alerts"), store, files_per_batch)
+    return contract_stream.stream_table(spark, root, "repeat_alerts").select(*pair_ops.REPEAT_COLUMNS)
+
+
+def stream_agency_spend(spark: SparkSession, source: str, stream_dir: str,
+                        store: str | None = None, files_per_batch: int = 1) -> DataFrame:
+    """Running per-agency contract count and spend over the contract files in ``stream_dir``."""
+    root = stream_into(spark, source, stream_dir, ("contracts", "agency_spend"), store, files_per_batch)
+    return contract_stream.agency_spend_totals(spark, root)

@@ -7,6 +7,7 @@ a network file system) so that work survives the loss of an executor.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,14 +35,22 @@ def build_session(master: str | None = None, app_name: str = "procnet",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; an error when it is unset."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required. A session on a ``local`` master without it (a
+    notebook, a test) gets a fresh folder of its own, recorded in the session so that
+    every job of the session uses the same one.
+    """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: iterative and streaming jobs need a shared "
-            "folder to cut lineage and keep their state")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: iterative and streaming jobs need a shared "
+                "folder to cut lineage and keep their state")
+        root = tempfile.mkdtemp(prefix="procnet-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
