@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from procnet.operators.combine import side_by_side
 from procnet.sources import schemas
 
 CONTRACT_COLUMNS = [f.name for f in schemas.CONTRACTS.fields]
@@ -127,9 +128,9 @@ def graph_counts(graph: ProcurementGraph, prefixes: dict[str, str] | None = None
         rows = df.where(F.col(key).startswith(prefix)) if prefix else df
         return rows.agg(F.count(F.lit(1)).alias(entity))
 
-    one = (count(graph.agencies, "agency_id", "agencies")
-           .crossJoin(count(graph.suppliers, "supplier_id", "suppliers"))
-           .crossJoin(count(graph.contracts, "contract_id", "contracts")))
+    one = side_by_side(count(graph.agencies, "agency_id", "agencies"),
+                       count(graph.suppliers, "supplier_id", "suppliers"),
+                       count(graph.contracts, "contract_id", "contracts"))
     return one.withColumn("total", F.col("agencies") + F.col("suppliers") + F.col("contracts"))
 
 

@@ -33,10 +33,18 @@ def supplier_shortest_path(suppliers: DataFrame, links: DataFrame, pairs: DataFr
     spark = suppliers.sparkSession
     checkpoint_root(spark)
     nodes = suppliers.select("supplier_id").distinct()
+    # Only pairs whose ends lie in one cluster of linked suppliers can be joined by a chain;
+    # the others are dropped before the search, which would otherwise walk their whole
+    # cluster before giving up.
+    members = (connected_components(links)
+               .join(nodes.withColumnRenamed("supplier_id", "node"), "node", "left_semi"))
     wanted = (pairs.select("source_id", "target_id").distinct()
               .where(F.col("source_id") != F.col("target_id"))
-              .join(nodes.withColumnRenamed("supplier_id", "source_id"), "source_id", "left_semi")
-              .join(nodes.withColumnRenamed("supplier_id", "target_id"), "target_id", "left_semi")
+              .join(members.select(F.col("node").alias("source_id"), F.col("component").alias("_c")),
+                    "source_id")
+              .join(members.select(F.col("node").alias("target_id"), F.col("component").alias("_c")),
+                    ["target_id", "_c"])
+              .select("source_id", "target_id")
               .checkpoint())
     adj = undirected(links).checkpoint()
     frontier = (wanted.select("source_id").distinct()

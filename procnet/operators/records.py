@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procnet.functions.text import digits_only, strip_ws
+from procnet.operators.combine import side_by_side
 from procnet.sources.tables import Star
 
 
@@ -141,7 +142,7 @@ def contract_quality_report(star: Star) -> DataFrame:
                      .agg(F.count(F.lit(1)).alias("_distinct_ids"),
                           F.sum(F.col("_v")).cast("bigint").alias("_distinct_rows"),
                           count_if(F.col("_v") >= 2).alias("multi_version_key")))
-    both = row_checks.crossJoin(repeat_checks).withColumn(
+    both = side_by_side(row_checks, repeat_checks).withColumn(
         "repeated_row", (F.col("_rows") - F.coalesce(F.col("_distinct_rows"), F.lit(0))).cast("bigint"))
     stack = ", ".join(f"'{name}', `{name}`" for name in QUALITY_CHECKS)
     return both.selectExpr(f"stack({len(QUALITY_CHECKS)}, {stack}) as (check, rows)")

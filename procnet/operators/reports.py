@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from procnet.operators.combine import side_by_side
 from procnet.operators.links import link_agency_triples
 
 
@@ -61,4 +62,4 @@ def load_summary(records: DataFrame, addresses: DataFrame, links: DataFrame) ->
     counts = flagged.agg(F.count(F.lit(1)).alias("contracts"),
                          F.count_distinct("supplier_id").alias("suppliers"),
                          F.count("_has").alias("contracts_with_address"))
-    return counts.crossJoin(links.agg(F.count(F.lit(1)).alias("address_links")))
+    return side_by_side(counts, links.agg(F.count(F.lit(1)).alias("address_links")))

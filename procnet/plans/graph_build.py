@@ -21,6 +21,7 @@ from procnet.operators.links import same_address_links
 from procnet.operators.records import key_violations, resolve_records
 from procnet.operators.reports import load_summary
 from procnet.operators.spend import top_multi_agency_suppliers
+from procnet.session import checkpoint_root
 from procnet.sources import graph_store, schemas
 from procnet.sources.tables import Star
 
@@ -46,7 +47,10 @@ def build_graph(star: Star, registry: DataFrame | None = None, responses: DataFr
         addresses = addr_ops.response_addresses(tax_ids, responses)
     else:
         addresses = tax_ids.select("supplier_id", "tax_id", F.lit(None).cast("string").alias("address"))
-    suppliers = ent.graph_suppliers(records, tax_ids, addresses, prefer_legal_name)
+    # One row per supplier, read by the load and twice by the address self-join: written
+    # once so that the fact is not scanned again for each.
+    checkpoint_root(star.fact.sparkSession)
+    suppliers = ent.graph_suppliers(records, tax_ids, addresses, prefer_legal_name).checkpoint()
     graph = ent.ProcurementGraph(
         agencies=ent.graph_agencies(records, star.agencies),
         suppliers=suppliers,
@@ -135,9 +139,16 @@ def incremental_graph_load(star: Star, registry: DataFrame, path: str) -> DataFr
     """
     spark = star.fact.sparkSession
     base = path.rstrip("/")
-    records = resolve_records(star).withColumn("_month", utc_month("arrived_at"))
+    # The records are resolved once and staged by arrival month, so each batch reads only
+    # its own month's files instead of scanning and joining the whole fact again. Staging is
+    # derived from the input alone, so a resumed load rewrites it unchanged.
+    staging = f"{base}/_staging"
+    (resolve_records(star).withColumn("_month", utc_month("arrived_at"))
+     .write.mode("overwrite").partitionBy("_month").parquet(staging))
+    records = spark.read.parquet(staging)
     tax_ids = addr_ops.supplier_tax_ids(star.suppliers)
-    addresses = addr_ops.registry_addresses(tax_ids, registry)
+    checkpoint_root(spark)
+    addresses = addr_ops.registry_addresses(tax_ids, registry).checkpoint()
     # Distinct arrival months: bounded by the calendar, so fetching them is safe.
     months = [r["_month"] for r in records.select("_month").distinct().orderBy("_month").collect()]
     commit_path = f"{base}/_commits"
@@ -146,7 +157,7 @@ def incremental_graph_load(star: Star, registry: DataFrame, path: str) -> DataFr
         "contracts": T.StructType(schemas.CONTRACTS.fields + [T.StructField("loaded_month", T.StringType())]),
         "agencies": schemas.AGENCIES, "suppliers": schemas.SUPPLIERS,
         "modalities": schemas.MODALITIES,
-        "edges": "src string, rel string, dst string",
+        "edges": "src string, rel string, dst string, loaded_month string",
     }
 
     def stored(name: str) -> DataFrame:
@@ -156,8 +167,6 @@ def incremental_graph_load(star: Star, registry: DataFrame, path: str) -> DataFr
         if month in done:
             continue
         batch = records.where(F.col("_month") == month)
-        new_contracts = ent.insert_absent(stored("contracts"), ent.graph_contracts(batch), "contract_id")
-        new_contracts = new_contracts.withColumn("loaded_month", F.lit(month)).checkpoint()
         tables = {
             "agencies": ent.insert_absent(stored("agencies"), ent.graph_agencies(batch, star.agencies), "agency_id"),
             "suppliers": ent.insert_absent(stored("suppliers"),
@@ -167,9 +176,17 @@ def incremental_graph_load(star: Star, registry: DataFrame, path: str) -> DataFr
         }
         for name, rows in tables.items():
             graph_store.conform(rows, name).write.mode("append").parquet(f"{base}/{name}")
-        new_contracts.write.mode("append").parquet(f"{base}/contracts")
-        edges = ent.contract_edges(new_contracts)
-        edges.join(stored("edges"), ["src", "rel", "dst"], "left_anti").write.mode("append").parquet(f"{base}/edges")
+        # Contracts and edges are partitioned by the month that inserted them. The edges of a
+        # month come from its stored contracts, so a month replayed after a stop between the
+        # two writes still gains its edges; the check against stored edges reads one month.
+        new_contracts = ent.insert_absent(stored("contracts"), ent.graph_contracts(batch), "contract_id")
+        (new_contracts.withColumn("loaded_month", F.lit(month))
+         .write.mode("append").partitionBy("loaded_month").parquet(f"{base}/contracts"))
+        inserted = stored("contracts").where(F.col("loaded_month") == month)
+        month_edges = stored("edges").where(F.col("loaded_month") == month).drop("loaded_month")
+        (ent.contract_edges(inserted).join(month_edges, ["src", "rel", "dst"], "left_anti")
+         .withColumn("loaded_month", F.lit(month))
+         .write.mode("append").partitionBy("loaded_month").parquet(f"{base}/edges"))
         spark.createDataFrame([(month,)], "month string").write.mode("append").parquet(commit_path)
     return stored("contracts").select("contract_id", "agency_id", "supplier_id", "modality_id",
                                       "total_value", "signed_on", "loaded_month")

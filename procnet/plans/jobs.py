@@ -21,7 +21,7 @@ from procnet.operators import records as rec
 from procnet.operators import reports
 from procnet.operators import spend
 from procnet.plans import graph_build
-from procnet.session import scratch_path
+from procnet.session import checkpoint_root, scratch_path
 from procnet.sources import graph_store
 from procnet.sources.tables import read_bids, read_partners, read_registry, read_responses, read_star
 from procnet.streaming import contract_stream
@@ -82,12 +82,18 @@ class AuditContext:
 
     @property
     def suppliers(self) -> DataFrame:
-        """Graph suppliers with registry addresses."""
+        """Graph suppliers with registry addresses.
+
+        One row per supplier, derived from a pass over the whole fact, and read by every link
+        detector (often on both sides of a self-join). It is written once to the checkpoint
+        folder so that the fact is scanned once rather than once per use.
+        """
         def make():
             records = rec.resolve_records(self.star)
             tax_ids = addr_ops.supplier_tax_ids(self.star.suppliers)
             addresses = addr_ops.registry_addresses(tax_ids, self.registry)
-            return ent.graph_suppliers(records, tax_ids, addresses)
+            checkpoint_root(self.spark)
+            return ent.graph_suppliers(records, tax_ids, addresses).checkpoint()
         return self._memo("suppliers", make)
 
     @property
