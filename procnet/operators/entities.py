@@ -54,10 +54,23 @@ def first_in_load_order(records: DataFrame, key: str, columns: list[str]) -> Dat
     return picked.select(key, *[F.col("_first")[c].alias(c) for c in columns])
 
 
-def graph_contracts(records: DataFrame) -> DataFrame:
-    """One row per contract key: its first record in load order."""
-    others = [c for c in CONTRACT_COLUMNS if c != "contract_id"]
-    return first_in_load_order(records, "contract_id", others).select(*CONTRACT_COLUMNS)
+# The contract columns the detectors read. Descriptions (up to thousands of characters) and
+# the other text and amount columns are left out: a struct picked by ``min_by`` cannot be
+# pruned afterwards, so a narrow pick keeps those columns out of the fact scan entirely.
+DETECTOR_COLUMNS = ["contract_id", "agency_id", "supplier_id", "modality_id", "contract_number",
+                    "total_value", "signed_on"]
+
+
+def graph_contracts(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per contract key: its first record in load order.
+
+    ``columns`` (default: all contract columns) limits the columns carried. The first record
+    of a key is fixed by the load order alone, so a narrow pick agrees with the full one on
+    every column it keeps.
+    """
+    columns = columns or CONTRACT_COLUMNS
+    others = [c for c in columns if c != "contract_id"]
+    return first_in_load_order(records, "contract_id", others).select("contract_id", *others)
 
 
 def graph_suppliers(records: DataFrame, tax_ids: DataFrame, addresses: DataFrame,

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procnet.operators.skew import DEFAULT_CELL_ROWS, grid_join
+from procnet.session import checkpoint_root
 
 NO_BID_LIMIT = 10000
 MAX_DAYS = 30
@@ -21,6 +22,16 @@ MAX_DAYS = 30
 _PAIR_SIDE = ["contract_id", "contract_number", "signed_on", "total_value"]
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written once to the checkpoint folder.
+
+    A pair join reads its input three times (hot-key sizes, left side, right side); graph
+    contracts come from a shuffle of the whole fact, which is then done once, not three times.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def _bucket(max_days: int):
     return F.floor(F.unix_date(F.col("signed_on")) / F.lit(max_days + 1)).cast("bigint")
 
@@ -33,7 +44,7 @@ def close_pairs(contracts: DataFrame, group_keys: list[str], max_days: int = MAX
     (numbers), ``signed_1``/``_2``, ``value_1``/``_2``, ``days_apart`` (absolute whole days)
     and ``combined_value``. Contracts with a null signing date never pair.
     """
-    dated = contracts.where(F.col("signed_on").isNotNull()).withColumn("_bucket", _bucket(max_days))
+    dated = _stored(contracts.where(F.col("signed_on").isNotNull()).withColumn("_bucket", _bucket(max_days)))
     keys = group_keys + ["_bucket"]
 
     def side(n: int, shift: bool) -> DataFrame:
@@ -159,8 +170,8 @@ def linked_split_purchases(contracts: DataFrame, links: DataFrame,
     the suppliers it links to, then paired with their contracts at the same agency in the
     neighbouring date buckets.
     """
-    small = (contracts.where((F.col("total_value") < F.lit(threshold)) & F.col("signed_on").isNotNull())
-             .withColumn("_bucket", _bucket(max_days)))
+    small = _stored(contracts.where((F.col("total_value") < F.lit(threshold)) & F.col("signed_on").isNotNull())
+                    .withColumn("_bucket", _bucket(max_days)))
     pair_links = links.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
     directed = (pair_links.select(F.col("src").alias("supplier_1"), F.col("dst").alias("supplier_2"))
                 .unionByName(pair_links.select(F.col("dst").alias("supplier_1"),

@@ -73,8 +73,14 @@ class AuditContext:
 
     @property
     def contracts(self) -> DataFrame:
-        """Graph contracts, plain (no links needed)."""
-        return self._memo("contracts", lambda: ent.graph_contracts(rec.resolve_records(self.star)))
+        """Graph contracts with the columns the detectors read (no description or dates)."""
+        return self._memo("contracts", lambda: ent.graph_contracts(rec.resolve_records(self.star),
+                                                                   ent.DETECTOR_COLUMNS))
+
+    @property
+    def full_contracts(self) -> DataFrame:
+        """Graph contracts with every column."""
+        return self._memo("full_contracts", lambda: ent.graph_contracts(rec.resolve_records(self.star)))
 
     @property
     def agencies(self) -> DataFrame:
@@ -160,7 +166,7 @@ def tax_id_spelling_variants(spark: SparkSession, source: str) -> DataFrame:
 # Entities.
 
 def graph_contracts(spark: SparkSession, source: str) -> DataFrame:
-    return AuditContext(spark, source).contracts
+    return AuditContext(spark, source).full_contracts
 
 
 def graph_suppliers(spark: SparkSession, source: str) -> DataFrame:
@@ -206,7 +212,7 @@ def address_source_mismatches(spark: SparkSession, source: str) -> DataFrame:
 
 def agency_contracts(spark: SparkSession, source: str, agency_id: str | None = None) -> DataFrame:
     ctx = AuditContext(spark, source)
-    return spend.agency_contracts(ctx.contracts, ctx.agencies, agency_id or ctx.busiest_agency)
+    return spend.agency_contracts(ctx.full_contracts, ctx.agencies, agency_id or ctx.busiest_agency)
 
 
 def agency_supplier_totals(spark: SparkSession, source: str, agency_id: str | None = None) -> DataFrame:
@@ -419,7 +425,7 @@ def _graph_before(ctx: AuditContext, cutoff: str) -> ent.ProcurementGraph:
     suppliers = ent.graph_suppliers(early, tax_ids, addresses)
     return ent.ProcurementGraph(ent.graph_agencies(early, ctx.star.agencies), suppliers,
                                 ent.graph_modalities(early, ctx.star.modalities),
-                                ent.graph_contracts(early), link_ops.same_address_links(suppliers))
+                                ent.graph_contracts(early, ["contract_id"]), link_ops.same_address_links(suppliers))
 
 
 def contract_insert_rejects(spark: SparkSession, source: str, cutoff: str = ARRIVAL_CUTOFF) -> DataFrame:
