@@ -207,14 +207,60 @@ def contract_insert_rejects(graph: ProcurementGraph, batch: DataFrame) -> DataFr
 
 def detach_delete_suppliers(graph: ProcurementGraph, supplier_ids: DataFrame) -> ProcurementGraph:
     """Remove suppliers with their links; their contracts stay, with a null supplier key."""
-    gone = supplier_ids.select(F.col(supplier_ids.columns[0]).alias("supplier_id")).distinct()
-    gone_flag = gone.withColumn("_gone", F.lit(True))
-    contracts = (graph.contracts.join(gone_flag, "supplier_id", "left")
-                 .withColumn("supplier_id", F.when(F.col("_gone").isNull(), F.col("supplier_id")))
+    return detach_delete(graph, "suppliers", supplier_ids)
+
+
+def insert_contracts(graph: ProcurementGraph, rows: DataFrame, strict: bool = True) -> ProcurementGraph:
+    """Plain insert of contract rows (contract columns) into ``graph``.
+
+    A row adds its contract (and so its three edges) only when its agency, supplier and
+    method are all in the graph; other rows add nothing. With ``strict`` a contract key
+    already in the graph, or repeated among the rows, is an error, as a uniqueness
+    constraint would refuse it; otherwise such rows are skipped and the first row of a new
+    key in load order wins.
+    """
+    resolving = (rows.join(graph.agencies.select("agency_id"), "agency_id", "left_semi")
+                 .join(graph.suppliers.select("supplier_id"), "supplier_id", "left_semi")
+                 .join(graph.modalities.select("modality_id"), "modality_id", "left_semi")
                  .select(*graph.contracts.columns))
-    suppliers = graph.suppliers.join(gone, "supplier_id", "left_anti")
-    links = (graph.supplier_links
-             .join(gone.withColumnRenamed("supplier_id", "src"), "src", "left_anti")
-             .join(gone.withColumnRenamed("supplier_id", "dst"), "dst", "left_anti")
-             .select(*graph.supplier_links.columns))
-    return graph.with_tables(contracts=contracts, suppliers=suppliers, supplier_links=links)
+    if strict:
+        return graph.with_tables(contracts=insert_entities(graph.contracts, resolving, "contract_id"))
+    ordered = resolving.withColumn("raw_total", F.col("total_value")).withColumn(
+        "arrived_at", F.lit(None).cast("timestamp"))
+    others = [c for c in graph.contracts.columns if c != "contract_id"]
+    fresh = first_in_load_order(insert_absent(graph.contracts, ordered, "contract_id"), "contract_id", others)
+    return graph.with_tables(contracts=graph.contracts.unionByName(fresh.select(*graph.contracts.columns)))
+
+
+# Foreign keys of the contracts table that point at each kind of node.
+_CONTRACT_REFERENCE = {"agencies": "agency_id", "suppliers": "supplier_id", "modalities": "modality_id"}
+_NODE_KEY = {"agencies": "agency_id", "suppliers": "supplier_id", "modalities": "modality_id",
+             "contracts": "contract_id"}
+
+
+def detach_delete(graph: ProcurementGraph, entity: str, keys: DataFrame | None = None) -> ProcurementGraph:
+    """Remove nodes of one entity table with their edges; ``keys=None`` removes them all.
+
+    Deleting agencies, suppliers or methods nulls the matching foreign key of their contracts,
+    which stay; deleting suppliers also drops their supplier links. Deleting contracts drops
+    the contracts and so their three edges. Unknown keys delete nothing.
+    """
+    key = _NODE_KEY[entity]
+    table = graph.tables()[entity]
+    if keys is None:
+        gone = table.select(key).distinct()
+    else:
+        gone = keys.select(F.col(keys.columns[0]).cast(table.schema[key].dataType).alias(key)).distinct()
+    changed = {entity: table.join(gone, key, "left_anti").select(*table.columns)}
+    if entity == "contracts":
+        return graph.with_tables(**changed)
+    ref = _CONTRACT_REFERENCE[entity]
+    flagged = graph.contracts.join(gone.withColumn("_gone", F.lit(True)), ref, "left")
+    changed["contracts"] = (flagged.withColumn(ref, F.when(F.col("_gone").isNull(), F.col(ref)))
+                            .select(*graph.contracts.columns))
+    if entity == "suppliers":
+        changed["supplier_links"] = (graph.supplier_links
+                                     .join(gone.withColumnRenamed(key, "src"), "src", "left_anti")
+                                     .join(gone.withColumnRenamed(key, "dst"), "dst", "left_anti")
+                                     .select(*graph.supplier_links.columns))
+    return graph.with_tables(**changed)

@@ -18,8 +18,15 @@ from procnet.operators.skew import DEFAULT_CELL_ROWS, grid_join, self_pairs
 LINK_COLUMNS = ["src", "dst", "link_type"]
 
 
-def same_address_links(suppliers: DataFrame, cell_rows: int = DEFAULT_CELL_ROWS) -> DataFrame:
-    """Every pair of suppliers with equal, non-null address text."""
+def same_address_links(suppliers: DataFrame, cell_rows: int = DEFAULT_CELL_ROWS,
+                       id_prefix: str | None = None) -> DataFrame:
+    """Every pair of suppliers with equal, non-null address text.
+
+    ``id_prefix`` restricts both ends to supplier keys starting with it (a load of one
+    batch of keys links only among them).
+    """
+    if id_prefix:
+        suppliers = suppliers.where(F.col("supplier_id").startswith(id_prefix))
     pairs = self_pairs(suppliers, ["address"], "supplier_id", cell_rows=cell_rows)
     return pairs.select(F.col("supplier_id_1").alias("src"), F.col("supplier_id_2").alias("dst"),
                         F.lit("SAME_ADDRESS").alias("link_type"))
