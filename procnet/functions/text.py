@@ -45,3 +45,8 @@ def utc_month(ts: Column | str) -> Column:
 
 def _col(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
+
+
+# A fact row is identified by its contract key and arrival instant: rows equal in both are
+# copies of one published version.
+VERSION_KEY = ["id_contrato_pncp", "atualizado_em"]

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from procnet.functions.text import digits_only, strip_ws
+from procnet.functions.text import VERSION_KEY, digits_only, strip_ws
 from procnet.operators.combine import side_by_side
 from procnet.sources.tables import Star
 
@@ -137,7 +137,9 @@ def contract_quality_report(star: Star) -> DataFrame:
         count_if(F.col("data_publicacao") < F.col("data_assinatura")).alias("published_before_signed"),
         count_if(F.col("data_vigencia_fim") < F.col("data_vigencia_inicio")).alias("ends_before_starts"),
     )
-    distinct_rows = star.fact.distinct()
+    # Copies share contract key and arrival, so distinct rows are distinct (key, arrival)
+    # pairs: two narrow columns are shuffled instead of whole rows.
+    distinct_rows = star.fact.select(*VERSION_KEY).distinct()
     repeat_checks = (distinct_rows.groupBy("id_contrato_pncp").agg(F.count(F.lit(1)).alias("_v"))
                      .agg(F.count(F.lit(1)).alias("_distinct_ids"),
                           F.sum(F.col("_v")).cast("bigint").alias("_distinct_rows"),
@@ -150,7 +152,8 @@ def contract_quality_report(star: Star) -> DataFrame:
 
 def contract_version_conflicts(fact: DataFrame) -> DataFrame:
     """Contract keys whose versions name more than one agency or supplier tax id."""
-    versions = fact.distinct().withColumn(
+    versions = (fact.select(*VERSION_KEY, "orgao_entidade_id", "cnpj_contratada")
+                .dropDuplicates(VERSION_KEY)).withColumn(
         "_digits", F.when(F.col("cnpj_contratada").isNotNull(), digits_only("cnpj_contratada")))
     return (versions.groupBy(F.col("id_contrato_pncp").alias("contract_id"))
             .agg(F.count(F.lit(1)).alias("versions"),

@@ -27,11 +27,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from procnet.functions.text import strip_ws
+from procnet.functions.text import VERSION_KEY, strip_ws
 from procnet.operators.pairs import MAX_DAYS, NO_BID_LIMIT, REPEAT_COLUMNS, SPLIT_COLUMNS, close_pairs_with_new
+from procnet.session import checkpoint_root
 from procnet.sources import schemas
 from procnet.sources.tables import Star
 
+# Fact columns the stream reads; copies of a row share contract key and arrival instant.
+_FACT_USED = ["id_contrato_pncp", "atualizado_em", "orgao_entidade_id", "cnpj_contratada",
+              "id_modalidade", "numero_contrato", "valor_global", "data_assinatura"]
+
 OUTPUTS = ("contracts", "quarantine", "repeat_alerts", "split_alerts", "agency_spend")
 
 STREAM_CONTRACT = T.StructType([
@@ -81,6 +86,7 @@ class ContractStreamBatch:
         self.outputs = outputs
         self.threshold = threshold
         self.max_days = max_days
+        self._keys: tuple[DataFrame, DataFrame, DataFrame] | None = None
 
     def names(self) -> tuple[DataFrame, DataFrame]:
         agencies = self.star.agencies.select(F.col("orgao_entidade_id").alias("agency_id"),
@@ -89,12 +95,25 @@ class ContractStreamBatch:
                                                F.col("nome_contratada").alias("supplier_name"))
         return agencies, suppliers
 
+    def dimension_keys(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Distinct agency, supplier and method keys, written once for the whole stream.
+
+        The dimensions are static, so every micro-batch joins to the same stored key sets
+        instead of reading and de-duplicating the dimension tables again.
+        """
+        if self._keys is None:
+            checkpoint_root(self.star.fact.sparkSession)
+            self._keys = (
+                self.star.agencies.select(F.col("orgao_entidade_id").alias("_a")).distinct().checkpoint(),
+                self.star.suppliers.select(F.col("cnpj_contratada").alias("_s")).distinct().checkpoint(),
+                self.star.modalities.select(F.col("id_modalidade").alias("_m")).distinct().checkpoint(),
+            )
+        return self._keys
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.distinct()
-        agency_keys = self.star.agencies.select(F.col("orgao_entidade_id").alias("_a")).distinct()
-        supplier_keys = self.star.suppliers.select(F.col("cnpj_contratada").alias("_s")).distinct()
-        modality_keys = self.star.modalities.select(F.col("id_modalidade").alias("_m")).distinct()
+        rows = batch.select(*_FACT_USED).dropDuplicates(VERSION_KEY)
+        agency_keys, supplier_keys, modality_keys = self.dimension_keys()
         flagged = (rows.join(agency_keys, rows["orgao_entidade_id"] == agency_keys["_a"], "left")
                    .join(supplier_keys, rows["cnpj_contratada"] == supplier_keys["_s"], "left")
                    .join(F.broadcast(modality_keys), rows["id_modalidade"] == modality_keys["_m"], "left"))
@@ -189,7 +208,7 @@ def agency_spend_totals(spark: SparkSession, store_root: str, up_to_batch: int |
 
 def accepted_contracts(star: Star) -> DataFrame:
     """Batch form of the stream's contracts: per key, the earliest accepted arrival."""
-    rows = star.fact.distinct()
+    rows = star.fact.select(*_FACT_USED).dropDuplicates(VERSION_KEY)
     agency_keys = star.agencies.select(F.col("orgao_entidade_id").alias("_a")).distinct()
     supplier_keys = star.suppliers.select(F.col("cnpj_contratada").alias("_s")).distinct()
     modality_keys = star.modalities.select(F.col("id_modalidade").alias("_m")).distinct()
