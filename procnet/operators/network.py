@@ -51,6 +51,7 @@ def supplier_shortest_path(suppliers: DataFrame, links: DataFrame, pairs: DataFr
                 .select("source_id", F.col("source_id").alias("node"),
                         F.array(F.col("source_id")).alias("path_ids"))
                 .checkpoint())
+    # Nodes already reached, as the union of the stored frontiers (each written once).
     visited = frontier.select("source_id", "node")
     remaining = wanted
     found = []
@@ -65,15 +66,17 @@ def supplier_shortest_path(suppliers: DataFrame, links: DataFrame, pairs: DataFr
                         F.concat("path_ids", F.array(F.col("v"))).alias("path_ids"))
                 .join(visited, ["source_id", "node"], "left_anti"))
         frontier = step.groupBy("source_id", "node").agg(F.min("path_ids").alias("path_ids")).checkpoint()
-        if frontier.isEmpty():
-            break
-        visited = visited.unionByName(frontier.select("source_id", "node")).checkpoint()
+        visited = visited.unionByName(frontier.select("source_id", "node"))
         hit = (frontier.join(remaining.withColumnRenamed("target_id", "node"), ["source_id", "node"])
-               .select("source_id", F.col("node").alias("target_id"), "path_ids")
-               .checkpoint())
+               .select("source_id", F.col("node").alias("target_id"), "path_ids"))
         found.append(hit)
         remaining = remaining.join(hit.select("source_id", "target_id"),
                                    ["source_id", "target_id"], "left_anti").checkpoint()
+        # One job answers both stop conditions: nothing left to find, or nowhere left to go.
+        flags = {r["what"] for r in frontier.select(F.lit("frontier").alias("what")).limit(1)
+                 .unionByName(remaining.select(F.lit("remaining").alias("what")).limit(1)).collect()}
+        if flags != {"frontier", "remaining"}:
+            break
     if not found:
         paths = spark.createDataFrame([], "source_id string, target_id string, path_ids array<string>")
     else:
