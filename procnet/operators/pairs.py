@@ -70,26 +70,33 @@ def close_pairs_with_new(new: DataFrame, old: DataFrame, group_keys: list[str],
     """The close pairs that contracts ``new`` add to contracts ``old`` (disjoint by key).
 
     Pairs inside ``new`` plus pairs of one new and one old contract, each once and with the
-    smaller contract key first, in the columns of ``close_pairs``.
+    smaller contract key first, in the columns of ``close_pairs``. One join does both: each
+    new contract meets new and old contracts in the neighbouring date buckets, and a new
+    partner counts only when its key is the larger, so a pair of two new contracts is not
+    found twice.
     """
-    inside = close_pairs(new, group_keys, max_days, cell_rows)
-    a = new.where(F.col("signed_on").isNotNull()).withColumn("_bucket", _bucket(max_days))
-    b = old.where(F.col("signed_on").isNotNull()).withColumn("_bucket", _bucket(max_days))
+    def tagged(df: DataFrame, is_old: bool) -> DataFrame:
+        return (df.where(F.col("signed_on").isNotNull()).withColumn("_bucket", _bucket(max_days))
+                .withColumn("_old", F.lit(is_old)))
+
+    a = tagged(new, False)
+    b = tagged(new, False).unionByName(tagged(old, True))
     left = a.select(*group_keys, "_bucket", F.col("contract_id").alias("_id_a"),
                     F.col("contract_number").alias("_num_a"), F.col("signed_on").alias("_signed_a"),
                     F.col("total_value").alias("_value_a"))
     right = b.select(*group_keys,
                      F.explode(F.array(F.col("_bucket") - 1, F.col("_bucket"), F.col("_bucket") + 1)).alias("_bucket"),
                      F.col("contract_id").alias("_id_b"), F.col("contract_number").alias("_num_b"),
-                     F.col("signed_on").alias("_signed_b"), F.col("total_value").alias("_value_b"))
+                     F.col("signed_on").alias("_signed_b"), F.col("total_value").alias("_value_b"), "_old")
     joined = grid_join(left, right, group_keys + ["_bucket"], "_id_a", "_id_b", cell_rows)
     gap = F.abs(F.datediff(F.col("_signed_b"), F.col("_signed_a")))
+    once = F.col("_old") | (F.col("_id_a") < F.col("_id_b"))
     a_first = F.col("_id_a") < F.col("_id_b")
 
     def pick(first: str, second: str):
         return F.when(a_first, F.col(first)).otherwise(F.col(second))
 
-    across = joined.where(gap <= max_days).select(
+    return joined.where((gap <= max_days) & once).select(
         *group_keys,
         pick("_id_a", "_id_b").alias("contract_id_1"), pick("_num_a", "_num_b").alias("contract_1"),
         pick("_signed_a", "_signed_b").alias("signed_1"), pick("_value_a", "_value_b").alias("value_1"),
@@ -97,7 +104,6 @@ def close_pairs_with_new(new: DataFrame, old: DataFrame, group_keys: list[str],
         pick("_signed_b", "_signed_a").alias("signed_2"), pick("_value_b", "_value_a").alias("value_2"),
         gap.cast("bigint").alias("days_apart"),
         (F.col("_value_a") + F.col("_value_b")).cast("decimal(28,2)").alias("combined_value"))
-    return inside.unionByName(across)
 
 
 def _with_names(pairs: DataFrame, agencies: DataFrame, suppliers: DataFrame) -> DataFrame:

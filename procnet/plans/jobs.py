@@ -469,7 +469,9 @@ def insert_supplier_links_with_rejects(spark: SparkSession, source: str,
 def new_split_alerts(spark: SparkSession, source: str, cutoff: str = ARRIVAL_CUTOFF) -> DataFrame:
     """Split-purchase pairs that contracts arriving from ``cutoff`` on add to earlier ones."""
     ctx = AuditContext(spark, source)
-    accepted = contract_stream.accepted_contracts(ctx.star)
+    checkpoint_root(spark)
+    # Read by both sides of the pairing and by its hot-key sizing: stored once.
+    accepted = contract_stream.accepted_contracts(ctx.star).checkpoint()
     late = F.col("arrived_at") >= F.lit(cutoff).cast("timestamp")
     small = F.col("total_value") < F.lit(pair_ops.NO_BID_LIMIT)
     pairs = pair_ops.close_pairs_with_new(accepted.where(late & small), accepted.where(~late & small),
