@@ -2,7 +2,7 @@
 
 ``build_graph`` is lazy: it declares the entity tables over the records. ``load_graph``
 writes them, checks key uniqueness when asked to, and reports the load counts. The whole
-extract is loaded; the sample load reproduces the original top-supplier sample.
+extract is loaded; the sample load keeps the top records of the top multi-agency suppliers.
 """
 
 from __future__ import annotations
@@ -117,7 +117,8 @@ class SampleLoad:
 
 def sample_multi_agency_load(star: Star, registry: DataFrame, path: str, k: int = 80,
                              n: int = 200) -> SampleLoad:
-    """The original sample load: select, enrich, load with first write winning, link."""
+    """Sample load of the top multi-agency suppliers: select, enrich, load with first write
+    winning, link."""
     records = resolve_records(star)
     kept = sample_records(star, records, k, n).checkpoint()
     build = build_graph(star, registry=registry, records=kept.drop("position"))
