@@ -121,14 +121,38 @@ def supply_concentration(contracts: DataFrame) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("contracts"),
                 F.sum("total_value").cast("decimal(28,2)").alias("spend")))
     totals = contracts.groupBy("agency_id").agg(F.sum("total_value").alias("_total"))
-    w = Window.partitionBy("agency_id").orderBy(F.col("spend").desc())
+    ranks = rank_within(per, "agency_id", "spend")
     return (per.join(totals, "agency_id")
+            .join(ranks, ["agency_id", "spend"])
             .withColumn("share", F.when(F.col("_total") != 0,
                                         F.col("spend").cast("double") / F.col("_total").cast("double")))
-            .withColumn("rank", F.rank().over(w).cast("int"))
             .select("agency_id", "supplier_id", "contracts", "spend", "share", "rank"))
 
 
+def rank_within(df: DataFrame, group: str, value: str, partitions: int | None = None) -> DataFrame:
+    """(group, value, rank): the rank of each value inside its group, highest first, ties
+    sharing a rank (1 + rows of the group with a strictly greater value).
+
+    No task holds a whole group. Rows are counted per distinct (group, value), range-
+    partitioned by group and value, and summed inside each partition; each partition then
+    adds the rows its group has in the partitions before it, a table with at most one row
+    per partition and group.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(group), F.col(value).desc_nulls_last()]
+    counted = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    ranged = counted.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    before_here = F.sum("_n").over(Window.partitionBy("_part", group).orderBy(F.col(value).desc())
+                                   .rowsBetween(Window.unboundedPreceding, -1))
+    local = ranged.withColumn("_before", F.coalesce(before_here, F.lit(0)))
+    per_part = ranged.groupBy("_part", group).agg(F.sum("_n").alias("_c"))
+    offsets = per_part.withColumn("_off", F.coalesce(F.sum("_c").over(
+        Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    return (local.join(offsets.select("_part", group, "_off"), ["_part", group])
+            .select(group, value, (F.col("_before") + F.col("_off") + 1).cast("int").alias("rank")))
+
+
 def agency_supplier_hhi(contracts: DataFrame) -> DataFrame:
     """Herfindahl-Hirschman index of supplier shares per agency, and the top share."""
     per = contracts.groupBy("agency_id", "supplier_id").agg(F.sum("total_value").alias("_spend"))

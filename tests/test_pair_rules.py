@@ -115,3 +115,17 @@ def test_registry_address_city_only_and_empty(spark):
         F.col("tipo_logradouro"), F.col("logradouro"), F.col("numero"), F.col("bairro"),
         F.col("municipio"), F.col("uf")).alias("a")).collect()]
     assert got == [",  - , Cidade/UF", None]
+
+
+@pytest.mark.parametrize("parts", [1, 3, 7])
+def test_rank_within_matches_window_rank(spark, parts):
+    from pyspark.sql import Window
+    # Made-up spends: group "big" spans several partitions and has ties, "one" a single row.
+    rows = [("big", f"s{i}", Decimal(v)) for i, v in enumerate([5, 9, 9, 1, 7, 9, 3, 3, 0, -2, 7, 8])]
+    rows += [("one", "x", Decimal("4")), ("mid", "a", Decimal("2")), ("mid", "b", Decimal("2"))]
+    df = spark.createDataFrame(rows, "g string, k string, v decimal(18,2)")
+    ranks = spend.rank_within(df, "g", "v", partitions=parts)
+    got = sorted((r["k"], r["rank"]) for r in df.join(ranks, ["g", "v"]).collect())
+    w = Window.partitionBy("g").orderBy(F.col("v").desc())
+    want = sorted((r["k"], r["r"]) for r in df.withColumn("r", F.rank().over(w)).collect())
+    assert got == want
