@@ -23,6 +23,32 @@ RECOMMENDED_CONF = {
 }
 
 
+# Target bytes per shuffle partition: large enough to keep task overhead small, small enough
+# for a partition of the widest shuffle (contract pairs) to fit an executor core's memory.
+SHUFFLE_PARTITION_BYTES = 256 * 1024 * 1024
+MAX_SHUFFLE_PARTITIONS = 65536
+
+
+def scale_conf(input_bytes: int, partition_bytes: int = SHUFFLE_PARTITION_BYTES) -> dict[str, str]:
+    """Shuffle sizing for an input of ``input_bytes`` (the Parquet size of the extract).
+
+    Shuffles start with one partition per ``partition_bytes`` of input (at least 200, at
+    most 65,536: shuffles carry pruned columns, far fewer bytes than the input, and the
+    Spark driver tracks every map-reduce block), and adaptive execution coalesces them
+    toward ``partition_bytes`` once real sizes are known. Skewed partitions over five times
+    the median are split.
+    """
+    initial = min(MAX_SHUFFLE_PARTITIONS, max(200, -(-input_bytes // partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(initial),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(initial),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "procnet",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the recommended settings plus ``conf``."""

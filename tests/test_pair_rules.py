@@ -129,3 +129,10 @@ def test_rank_within_matches_window_rank(spark, parts):
     w = Window.partitionBy("g").orderBy(F.col("v").desc())
     want = sorted((r["k"], r["r"]) for r in df.withColumn("r", F.rank().over(w)).collect())
     assert got == want
+
+
+def test_scale_conf_bounds():
+    from procnet.session import scale_conf
+    assert scale_conf(10**6)["spark.sql.shuffle.partitions"] == "200"
+    assert scale_conf(100 * 2**40)["spark.sql.shuffle.partitions"] == "65536"
+    assert scale_conf(1000 * 256 * 2**20)["spark.sql.shuffle.partitions"] == "1000"
