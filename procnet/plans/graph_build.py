@@ -7,6 +7,7 @@ extract is loaded; the sample load keeps the top records of the top multi-agency
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -175,8 +176,11 @@ def incremental_graph_load(star: Star, registry: DataFrame, path: str) -> DataFr
             "modalities": ent.insert_absent(stored("modalities"),
                                             ent.graph_modalities(batch, star.modalities), "modality_id"),
         }
-        for name, rows in tables.items():
-            graph_store.conform(rows, name).write.mode("append").parquet(f"{base}/{name}")
+        # The three dimension appends are independent Spark jobs and run side by side; all
+        # finish before the month's contracts are written.
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            list(pool.map(lambda item: graph_store.conform(item[1], item[0]).write.mode("append")
+                          .parquet(f"{base}/{item[0]}"), tables.items()))
         # Contracts and edges are partitioned by the month that inserted them. The edges of a
         # month come from its stored contracts, so a month replayed after a stop between the
         # two writes still gains its edges; the check against stored edges reads one month.
