@@ -130,6 +130,16 @@ def split_pairs(contracts: DataFrame, threshold: int = NO_BID_LIMIT, max_days: i
     return pairs
 
 
+def split_from_repeat(repeat: DataFrame, threshold: int = NO_BID_LIMIT) -> DataFrame:
+    """Split-purchase pairs taken from already computed repeat pairs (same window).
+
+    A close pair of two small contracts is a close pair whose two values are small, so
+    filtering stored repeat pairs gives ``split_pairs`` without a second self-join.
+    """
+    limit = F.lit(threshold)
+    return repeat.where((F.col("value_1") < limit) & (F.col("value_2") < limit))
+
+
 REPEAT_COLUMNS = ["agency_name", "supplier_name", "contract_1", "signed_1", "contract_2",
                   "signed_2", "days_apart", "combined_value", "contract_id_1", "contract_id_2"]
 SPLIT_COLUMNS = ["supplier_name", "agency_name", "contract_1", "value_1", "contract_2", "value_2",

@@ -131,6 +131,14 @@ class AuditContext:
         return self._memo("all_links", lambda: link_ops.all_supplier_links(
             self.same_address, self.near_address, self.corporate, self.shared_partner).checkpoint())
 
+    @property
+    def repeat_pairs(self) -> DataFrame:
+        """Repeat-contract pairs, stored once for jobs that also derive split purchases."""
+        def make():
+            checkpoint_root(self.spark)
+            return pair_ops.repeat_pairs(self.contracts).checkpoint()
+        return self._memo("repeat_pairs", make)
+
     @property
     def busiest_agency(self) -> DataFrame:
         return self._memo("busiest", lambda: spend.busiest_agency(self.contracts))
@@ -347,14 +355,15 @@ def entity_network(spark: SparkSession, source: str, seeds: DataFrame, hops: int
 
 def risk_report(spark: SparkSession, source: str) -> DataFrame:
     ctx = AuditContext(spark, source)
+    repeat = ctx.repeat_pairs
     return reports.risk_report(ctx.contracts, ctx.suppliers, ctx.same_address,
-                               pair_ops.repeat_pairs(ctx.contracts), pair_ops.split_pairs(ctx.contracts))
+                               repeat, pair_ops.split_from_repeat(repeat))
 
 
 def agency_alert_summary(spark: SparkSession, source: str) -> DataFrame:
     ctx = AuditContext(spark, source)
-    return reports.agency_alert_summary(ctx.agencies, pair_ops.repeat_pairs(ctx.contracts),
-                                        pair_ops.split_pairs(ctx.contracts))
+    repeat = ctx.repeat_pairs
+    return reports.agency_alert_summary(ctx.agencies, repeat, pair_ops.split_from_repeat(repeat))
 
 
 def load_summary(spark: SparkSession, source: str) -> DataFrame:

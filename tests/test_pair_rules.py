@@ -136,3 +136,8 @@ def test_scale_conf_bounds():
     assert scale_conf(10**6)["spark.sql.shuffle.partitions"] == "200"
     assert scale_conf(100 * 2**40)["spark.sql.shuffle.partitions"] == "65536"
     assert scale_conf(1000 * 256 * 2**20)["spark.sql.shuffle.partitions"] == "1000"
+
+
+def test_split_pairs_are_small_repeat_pairs(contracts):
+    assert pairs_of(pair_ops.split_from_repeat(pair_ops.repeat_pairs(contracts))) == \
+        pairs_of(pair_ops.split_pairs(contracts))
