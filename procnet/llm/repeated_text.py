@@ -247,12 +247,15 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, id_column: str =
     """``documents`` with repeated passages cut from their texts; every row stays.
 
     A character of which only a part is left goes too. A text that the corpus holds
-    already becomes empty; a null text stays null.
+    already becomes empty; a null text stays null. ``n_chars``, if there, is counted again.
     """
     rows = repeated_spans(documents, length, id_column, text_column)
-    return rows.select(*[
-        _without(F.col(f"row.`{c}`"), "spans").alias(c) if c == text_column else F.col(f"row.`{c}`")
-        for c in documents.columns])
+    columns = {c: F.col(f"row.`{c}`") for c in documents.columns}
+    rows = rows.select(F.struct(*columns.values()).alias("row"), _without(columns[text_column], "spans").alias("kept"))
+    columns[text_column] = F.col("kept")
+    if "n_chars" in columns:
+        columns["n_chars"] = F.coalesce(F.length("kept").cast(documents.schema["n_chars"].dataType), columns["n_chars"])
+    return rows.select(*[value.alias(c) for c, value in columns.items()])
 
 
 def repeat_report(documents: DataFrame, length: int = LENGTH) -> DataFrame:
