@@ -8,8 +8,10 @@ that they share in the same order, within a band as wide as the similarity allow
 at least ``SIMILARITY`` of all their shingles.
 
 Texts with the same words are one text throughout. In each bucket of equal sketches every
-text is aligned with one leader; those that are not similar to it elect another, until none
-are left. So a group of thousands of copies costs one alignment a copy and sketch at most.
+text is aligned with one leader, the text that shares most sketches with
+others. Those unlike it are compared again where they share two sketches (which similar
+texts do), with ever more leaders, until all that are left are linked already. So a group of
+thousands of copies costs a few alignments a copy, not one for every pair.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from procnet.llm.storage import stored
@@ -137,19 +139,36 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["content", "leader", "similar"])
 
 
+def _both(left: DataFrame) -> DataFrame:
+    """Buckets of the texts that share two sketches, for each two of a text's own."""
+    two = """explode(flatten(transform(keys, (x, i) -> transform(slice(keys, i + 2, size(keys)), y -> xxhash64(x, y)))))"""
+    return (left.groupBy("content", "weight").agg(F.array_sort(F.collect_set("sketch")).alias("keys"))
+            .select(F.expr(two).alias("sketch"), "content", "weight"))
+
+
+def _weights(left: DataFrame) -> DataFrame:
+    return left.select(F.col("content").alias("of"), "weight").distinct()
+
+
 def _links(signed: DataFrame, documents: DataFrame) -> DataFrame:
     """Pairs of similar contents (src, dst) that connect every group found."""
     one = signed.where("size(sketches) > 0").groupBy("content").agg(F.min(F.struct("id", "version")).alias("of"))
     keys = (signed.join(one.select("content", "of.*"), ["content", "id", "version"])
             .select("content", F.explode("sketches").alias("sketch")))
     shared = keys.groupBy("sketch").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a < b")
-    left = stored(keys.join(shared.select("sketch"), "sketch").distinct(), "shared-sketches")
+    left = keys.join(shared.select("sketch"), "sketch").distinct()
+    # A text that shares its sketches with many others is likely the one they were edited from.
+    size = left.groupBy("sketch").agg(F.count("*").alias("n"))
+    weight = left.join(size, "sketch").groupBy("content").agg(F.sum("n").alias("weight"))
+    left = stored(left.join(weight, "content").select("sketch", "content", "weight"), "shared-sketches")
     texts = (left.select("content").distinct().join(one, "content").select("content", "of.*")
              .join(documents, ["id", "version"]).select("content", "text"))
     sequences = stored(texts.mapInArrow(_sequences, "content bigint, shingles binary").dropDuplicates(["content"]), "shingles")
-    links = None
+    links, count = None, 1
     while not left.isEmpty():
-        leaders = left.groupBy("sketch").agg(F.min("content").alias("leader"))
+        best = Window.partitionBy("sketch").orderBy(F.desc("weight"), "content")
+        leaders = (left.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)
+                   .select("sketch", F.col("content").alias("leader")))
         tries = left.join(leaders, "sketch").where("content <> leader")
         pairs = (tries.select("content", "leader").distinct().join(sequences, "content")
                  .join(sequences.select(F.col("content").alias("leader"), F.col("shingles").alias("others")), "leader")
@@ -157,7 +176,18 @@ def _links(signed: DataFrame, documents: DataFrame) -> DataFrame:
         judged = stored(pairs.mapInArrow(_align, "content bigint, leader bigint, similar boolean"), "aligned")
         found = judged.where("similar").select(F.col("content").alias("src"), F.col("leader").alias("dst"))
         links = found if links is None else links.unionByName(found)
-        left = stored(tries.join(judged.where("not similar"), ["content", "leader"]).select("sketch", "content"), "unlike-leaders")
+        # Texts like none of their leaders go on, unless all that are left in a bucket are linked already.
+        home = found.join(_weights(left), found["dst"] == F.col("of")).groupBy("src").agg(
+            F.max(F.struct("weight", "dst"))["dst"].alias("home"))
+        rest = (tries.join(judged, ["content", "leader"]).groupBy("sketch", "content", "weight")
+                .agg(F.max("similar").alias("similar")).where("not similar"))
+        rest = rest.join(leaders.withColumnRenamed("leader", "content"), ["sketch", "content"], "left_anti")
+        rest = rest.join(home, rest["content"] == home["src"], "left").select(
+            "sketch", "content", "weight", F.coalesce("home", "content").alias("home"))
+        open_ = rest.groupBy("sketch").agg(F.min("home").alias("x"), F.max("home").alias("y")).where("x < y").select("sketch")
+        left = rest.join(open_, "sketch").select("sketch", "content", "weight")
+        left = stored(_both(left) if count == 1 else left, "unlike-leaders")
+        count *= 4
     return links
 
 
