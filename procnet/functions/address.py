@@ -38,7 +38,8 @@ def registry_address(street_type: Column, street_name: Column, number: Column,
 
 def response_fields(body: Column) -> Column:
     """Parse a response body; malformed, empty or non-object bodies give all-null fields."""
-    return F.from_json(body, schemas.RESPONSE_ADDRESS)
+    whole = F.when(body.rlike(r"(?s)^\s*\{.*\}\s*$"), body)
+    return F.from_json(whole, schemas.RESPONSE_ADDRESS, {"allowSingleQuotes": "false"})
 
 
 def response_address(parsed: Column) -> Column:

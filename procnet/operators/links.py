@@ -18,6 +18,9 @@ from procnet.operators.skew import DEFAULT_CELL_ROWS, grid_join, self_pairs
 LINK_COLUMNS = ["src", "dst", "link_type"]
 
 
+DOOR_TAIL = 17
+
+
 def same_address_links(suppliers: DataFrame, cell_rows: int = DEFAULT_CELL_ROWS,
                        id_prefix: str | None = None) -> DataFrame:
     """Every pair of suppliers with equal, non-null address text.
@@ -38,31 +41,35 @@ def near_address_links(suppliers: DataFrame, tax_ids: DataFrame, registry: DataF
     ``max_gap``. Doors that are not all digits (``S/N``, blanks) never link.
 
     The right side is copied to each door number within the gap, which turns the band into
-    an equi-join on (street, city, state, door).
+    an equi-join on (street, city, state, door). A door number of any length is read exactly:
+    its last ``DOOR_TAIL`` digits are a number, those before them a text.
     """
     reg = registry_rows(registry)
     door_text = F.trim(F.col("numero"))
+    digits = F.regexp_replace(door_text, "^0+(?=[0-9])", "")
     located = (suppliers.select("supplier_id")
                .join(tax_ids.where(F.length("tax_id") == 14).select("supplier_id", "tax_id"), "supplier_id")
                .join(reg, "tax_id")
                .where((F.col("street") != "") & (F.col("municipio") != "") & (F.col("uf") != "")
                       & door_text.rlike("^[0-9]+$"))
                .select("supplier_id", "street", "municipio", "uf",
-                       F.expr("try_cast(trim(numero) as decimal(38,0))").alias("door"))
-               .where(F.col("door").isNotNull()))
-    keys = ["street", "municipio", "uf", "_door"]
-    left = located.select("street", "municipio", "uf", F.col("door").alias("_door"),
-                          F.col("supplier_id").alias("supplier_1"), F.col("door").alias("door_1"))
-    offsets = F.sequence(F.lit(-max_gap), F.lit(max_gap))
-    right = located.select("street", "municipio", "uf",
-                           F.explode(F.transform(offsets, lambda d: F.col("door") + d)).alias("_door"),
-                           F.col("supplier_id").alias("supplier_2"), F.col("door").alias("door_2"))
-    right = right.withColumn("_door", F.col("_door").cast("decimal(38,0)"))
+                       F.regexp_extract(digits, f"^(.*?)([0-9]{{1,{DOOR_TAIL}}})$", 1).alias("_head"),
+                       F.regexp_extract(digits, f"^(.*?)([0-9]{{1,{DOOR_TAIL}}})$", 2).cast("bigint").alias("_tail")))
+    keys = ["street", "municipio", "uf", "_head", "_tail"]
+    left = located.select(*keys, F.col("supplier_id").alias("supplier_1"))
+    near = located.select("street", "municipio", "uf", "_head", "_tail", F.col("supplier_id").alias("supplier_2"),
+                          F.explode(F.sequence(F.lit(-max_gap), F.lit(max_gap))).alias("_gap"))
+    # A gap that leaves the tail carries into the head, when that is short enough to count with.
+    moved = F.col("_tail") + F.col("_gap")
+    carry = F.when(moved < 0, -1).when(moved >= 10**DOOR_TAIL, 1).otherwise(0)
+    head = F.expr("try_cast(if(_head = '', '0', _head) as decimal(38,0))") + carry
+    right = near.select("street", "municipio", "uf", "supplier_2", "_gap",
+                        F.when(carry == 0, F.col("_head")).when(head > 0, head.cast("string")).when(head == 0, "").alias("_head"),
+                        (moved - carry * 10**DOOR_TAIL).alias("_tail"))
     joined = grid_join(left, right, keys, "supplier_1", "supplier_2", cell_rows)
     return (joined.where(F.col("supplier_1") < F.col("supplier_2"))
             .select(F.col("supplier_1").alias("src"), F.col("supplier_2").alias("dst"),
-                    F.lit("NEAR_ADDRESS").alias("link_type"),
-                    F.abs(F.col("door_1") - F.col("door_2")).cast("bigint").alias("gap")))
+                    F.lit("NEAR_ADDRESS").alias("link_type"), F.abs("_gap").cast("bigint").alias("gap")))
 
 
 def corporate_group_links(suppliers: DataFrame, cell_rows: int = DEFAULT_CELL_ROWS) -> DataFrame:

@@ -3,9 +3,11 @@
 Pair detectors join a table with itself on a group key (an address, a company root, an
 agency and supplier). A key with ``k`` rows yields up to ``k * k`` candidate rows, and a
 plain hash join would make one task produce all of them. ``grid_join`` finds the keys with
-more than ``cell_rows`` rows on either side and spreads each of them over a ``g x g`` grid
-of tasks: a left row picks its grid row by hashing its id and is copied to every grid
-column, a right row picks its column and is copied to every row. Each left-right pair
+more than ``cell_rows`` rows on either side and spreads each of them over a grid of tasks,
+with as many rows as the left side needs and as many columns as the right side needs: a
+left row picks its grid row by hashing its id and is copied to every grid column, a right
+row picks its column and is copied to every row. A side that is small is not split, so the
+other one is not copied. Each left-right pair
 meets in exactly one cell, and no cell holds more than about ``cell_rows`` rows per side.
 Keys below the limit are joined as they are, without copies.
 """
@@ -44,14 +46,15 @@ def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tupl
 
 def hot_keys(left: DataFrame, right: DataFrame, keys: list[str],
              cell_rows: int = DEFAULT_CELL_ROWS) -> tuple[DataFrame, int]:
-    """Keys with more than ``cell_rows`` rows on either side, with their grid size ``_g``."""
-    def sizes(df: DataFrame) -> DataFrame:
-        return df.where(keys_present(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-
-    both = sizes(left).unionByName(sizes(right))
-    hot = (both.groupBy(*keys).agg(F.max("_n").alias("_n"))
-           .where(F.col("_n") > cell_rows)
-           .select(*keys, F.ceil(F.col("_n") / F.lit(cell_rows)).cast("int").alias("_g")))
+    """Keys with more than ``cell_rows`` rows on either side, with the parts of each side
+    (``_gl``, ``_gr``)."""
+    def sizes(df: DataFrame, side: str) -> DataFrame:
+        rows = df.where(keys_present(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+        return rows.select(*keys, *[(F.col("_n") if side == s else F.lit(0)).alias(s) for s in ("_gl", "_gr")])
+
+    parts = lambda c: F.greatest(F.ceil(F.max(c) / F.lit(cell_rows)), F.lit(1)).cast("int").alias(c)
+    hot = (sizes(left, "_gl").unionByName(sizes(right, "_gr")).groupBy(*keys)
+           .agg(parts("_gl"), parts("_gr")).where((F.col("_gl") > 1) | (F.col("_gr") > 1)))
     return checked_broadcast(hot)
 
 
@@ -65,17 +68,19 @@ def grid_join(left: DataFrame, right: DataFrame, keys: list[str], left_id: str,
     hot, count = hot_keys(left, right, keys, cell_rows)
     if count == 0:
         return left.join(right, keys)
+    l = spread(left, hot, keys, "_cell_l", "_gl", "_cell_r", "_gr", left_id)
+    r = spread(right, hot, keys, "_cell_r", "_gr", "_cell_l", "_gl", right_id)
+    return l.join(r, keys + ["_cell_l", "_cell_r"]).drop("_cell_l", "_cell_r")
 
-    def spread(df: DataFrame, own: str, other: str, id_col: str) -> DataFrame:
-        g = F.coalesce(F.col("_g"), F.lit(1))
-        return (df.join(hot, keys, "left")
-                .withColumn(own, F.pmod(F.xxhash64(F.col(id_col)), g).cast("int"))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), g - 1)))
-                .drop("_g"))
 
-    l = spread(left, "_cell_l", "_cell_r", left_id)
-    r = spread(right, "_cell_r", "_cell_l", right_id)
-    return l.join(r, keys + ["_cell_l", "_cell_r"]).drop("_cell_l", "_cell_r")
+def spread(df: DataFrame, hot: DataFrame, keys: list[str], own: str, own_parts: str, other: str,
+           other_parts: str, id_col: str) -> DataFrame:
+    """Give each row its part of its own side, and a copy for each part of the other side."""
+    parts = lambda c: F.coalesce(F.col(c), F.lit(1))
+    return (df.join(hot, keys, "left")
+            .withColumn(own, F.pmod(F.xxhash64(F.col(id_col)), parts(own_parts)).cast("int"))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), parts(other_parts) - 1)))
+            .drop("_gl", "_gr"))
 
 
 def self_pairs(df: DataFrame, keys: list[str], id_col: str, carry: list[str] | None = None,

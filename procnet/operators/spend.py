@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from procnet.session import checkpoint_root
+
 NO_BID_METHODS = (30, 31)
 
 
@@ -22,8 +24,8 @@ def ordered_positions(df: DataFrame, order: list[Column], name: str = "rank",
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
-    ranged = ranged.sortWithinPartitions(*order)
+    checkpoint_root(spark)
+    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_c"))
     offsets = counts.select("_part", (F.sum("_c").over(Window.orderBy("_part").rowsBetween(
@@ -142,7 +144,9 @@ def rank_within(df: DataFrame, group: str, value: str, partitions: int | None =
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(group), F.col(value).desc_nulls_last()]
     counted = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = counted.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    # Stored, so that sums and offsets come from the same partitions.
+    checkpoint_root(spark)
+    ranged = counted.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
     before_here = F.sum("_n").over(Window.partitionBy("_part", group).orderBy(F.col(value).desc())
                                    .rowsBetween(Window.unboundedPreceding, -1))
     local = ranged.withColumn("_before", F.coalesce(before_here, F.lit(0)))
