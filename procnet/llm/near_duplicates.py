@@ -8,10 +8,13 @@ that they share in the same order, within a band as wide as the similarity allow
 at least ``SIMILARITY`` of all their shingles.
 
 Texts with the same words are one text throughout. In each bucket of equal sketches every
-text is aligned with one leader, the text that shares most sketches with
-others. Those unlike it are compared again where they share two sketches (which similar
-texts do), with ever more leaders, until all that are left are linked already. So a group of
-thousands of copies costs a few alignments a copy, not one for every pair.
+text is aligned with one leader, the text that shares most sketches with others, so a group
+of thousands of copies costs a few alignments a copy, not one for every pair. Buckets that
+this leaves in several parts hold texts that share a common passage, or copies edited too
+much to be like the leader. Their texts meet once more by their rarest shingles: a pair
+that is similar shares one of the first few in each text, and how far down the first shared
+one stands bounds the lengths that can match. No similar pair is lost there, and texts with
+only a common passage between them do not meet.
 """
 
 from __future__ import annotations
@@ -21,7 +24,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procnet.llm.storage import stored
@@ -32,6 +36,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 SKETCHES = 20
 SKETCH_SIZE = 4
+# Shingle counts are kept in a table of this size; shingles that share a slot are counted together.
+COUNT_SLOTS = 2**21
 
 _PLACE_BITS = 26
 _PLACE_MASK = np.uint64(2**_PLACE_BITS - 1)
@@ -133,21 +139,79 @@ def similar(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> bool:
 
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        both = (np.frombuffer(x.as_buffer(), np.uint32) for pair in zip(batch.column(2), batch.column(3), strict=True) for x in pair)
+        both = (np.frombuffer(x.as_buffer(), np.uint32) for pair in zip(batch.column(3), batch.column(4), strict=True) for x in pair)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array([similar(a, b) for a, b in zip(both, both, strict=True)], pa.bool_())],
-            ["content", "leader", "similar"])
+            [*batch.columns[:3], pa.array([similar(a, b) for a, b in zip(both, both, strict=True)], pa.bool_())],
+            ["content", "other", "weight", "similar"])
 
 
-def _both(left: DataFrame) -> DataFrame:
-    """Buckets of the texts that share two sketches, for each two of a text's own."""
-    two = """explode(flatten(transform(keys, (x, i) -> transform(slice(keys, i + 2, size(keys)), y -> xxhash64(x, y)))))"""
-    return (left.groupBy("content", "weight").agg(F.array_sort(F.collect_set("sketch")).alias("keys"))
-            .select(F.expr(two).alias("sketch"), "content", "weight"))
+def _aligned(pairs: DataFrame, sequences: DataFrame, name: str) -> DataFrame:
+    """The similar ones of ``pairs`` (content, other, weight)."""
+    both = (pairs.join(sequences, "content")
+            .join(sequences.select(F.col("content").alias("other"), F.col("shingles").alias("others")), "other")
+            .select("content", "other", "weight", "shingles", "others"))
+    judged = both.mapInArrow(_align, "content bigint, other bigint, weight bigint, similar boolean")
+    return stored(judged.where("similar").drop("similar"), name)
 
 
-def _weights(left: DataFrame) -> DataFrame:
-    return left.select(F.col("content").alias("of"), "weight").distinct()
+def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(COUNT_SLOTS, np.int64)
+    for batch in batches:
+        for shingles in batch.column("shingles"):
+            np.add.at(counts, np.frombuffer(shingles.as_buffer(), np.uint32) % COUNT_SLOTS, 1)
+    slots = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], ["slot", "n"])
+
+
+def _band(length: np.ndarray | int) -> np.ndarray:
+    """Lengths in steps of a twentieth."""
+    return np.floor(np.log(np.maximum(length, 1)) / np.log(1.05)).astype(np.int64)
+
+
+def rare_keys(shingles: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of a text as the shorter and as the longer one of a pair.
+
+    Two similar texts have a key in common, the shorter one's among the first and the longer
+    one's among the second. ``counts`` only orders the shingles; any counts keep this true.
+    """
+    size = len(shingles)
+    seen = counts[shingles % COUNT_SLOTS]
+    order = np.lexsort((shingles, seen))[:int(size * (1 - SIMILARITY) + 1e-9) + 1]
+    order = order[seen[order] > 1]
+    # What stands before the first shared shingle is not shared.
+    before = np.searchsorted(np.sort(seen), 2) + np.arange(len(order))
+    share = SIMILARITY / (1 + SIMILARITY)
+    longest = np.minimum(np.floor((size - before) / share - size + 1e-9), size)
+    rare, own = shingles[order].astype(np.uint64), _band(size)
+    key = lambda of, band: mix(of | np.uint64(band) << np.uint64(32))
+    first = int(_band(int(np.ceil(size * SIMILARITY - 1e-9))))
+    longer = [key(rare[_band(longest) >= band], band) for band in range(first, int(own) + 1)]
+    return key(rare[longest >= size], own), np.concatenate(longer)
+
+
+def _rare_keys(batches: Iterator[pa.RecordBatch], counts: Broadcast) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = [k for x in batch.column("shingles") for k in rare_keys(np.frombuffer(x.as_buffer(), np.uint32), counts.value)]
+        sizes = np.array([len(k) for k in keys], np.int64)
+        row = np.repeat(np.arange(len(keys)), sizes)
+        of = pa.array(row // 2)
+        yield pa.RecordBatch.from_arrays(
+            [as_long(np.concatenate([np.zeros(0, np.uint64), *keys])), batch.column("content").take(of),
+             batch.column("home").take(of), pa.array(row % 2 == 1)], ["key", "content", "home", "longer"])
+
+
+def _rare_pairs(texts: DataFrame) -> DataFrame:
+    """Pairs of ``texts`` (content, home, shingles) with different homes that may be similar."""
+    spark = texts.sparkSession
+    found = texts.select("shingles").mapInArrow(_slot_counts, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNT_SLOTS, np.int64)
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    shared = spark.sparkContext.broadcast(counts)
+    keys = stored(texts.mapInArrow(lambda batches: _rare_keys(batches, shared),
+                                   "key bigint, content bigint, home bigint, longer boolean"), "rare-shingles")
+    shorter = keys.where("not longer").select("key", F.col("content").alias("other"), F.col("home").alias("others"))
+    return (keys.where("longer").join(shorter, "key").where("home <> others")
+            .select("content", "other", F.lit(0).cast("bigint").alias("weight")).distinct())
 
 
 def _links(signed: DataFrame, documents: DataFrame) -> DataFrame:
@@ -164,31 +228,17 @@ def _links(signed: DataFrame, documents: DataFrame) -> DataFrame:
     texts = (left.select("content").distinct().join(one, "content").select("content", "of.*")
              .join(documents, ["id", "version"]).select("content", "text"))
     sequences = stored(texts.mapInArrow(_sequences, "content bigint, shingles binary").dropDuplicates(["content"]), "shingles")
-    links, count = None, 1
-    while not left.isEmpty():
-        best = Window.partitionBy("sketch").orderBy(F.desc("weight"), "content")
-        leaders = (left.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)
-                   .select("sketch", F.col("content").alias("leader")))
-        tries = left.join(leaders, "sketch").where("content <> leader")
-        pairs = (tries.select("content", "leader").distinct().join(sequences, "content")
-                 .join(sequences.select(F.col("content").alias("leader"), F.col("shingles").alias("others")), "leader")
-                 .select("content", "leader", "shingles", "others"))
-        judged = stored(pairs.mapInArrow(_align, "content bigint, leader bigint, similar boolean"), "aligned")
-        found = judged.where("similar").select(F.col("content").alias("src"), F.col("leader").alias("dst"))
-        links = found if links is None else links.unionByName(found)
-        # Texts like none of their leaders go on, unless all that are left in a bucket are linked already.
-        home = found.join(_weights(left), found["dst"] == F.col("of")).groupBy("src").agg(
-            F.max(F.struct("weight", "dst"))["dst"].alias("home"))
-        rest = (tries.join(judged, ["content", "leader"]).groupBy("sketch", "content", "weight")
-                .agg(F.max("similar").alias("similar")).where("not similar"))
-        rest = rest.join(leaders.withColumnRenamed("leader", "content"), ["sketch", "content"], "left_anti")
-        rest = rest.join(home, rest["content"] == home["src"], "left").select(
-            "sketch", "content", "weight", F.coalesce("home", "content").alias("home"))
-        open_ = rest.groupBy("sketch").agg(F.min("home").alias("x"), F.max("home").alias("y")).where("x < y").select("sketch")
-        left = rest.join(open_, "sketch").select("sketch", "content", "weight")
-        left = stored(_both(left) if count == 1 else left, "unlike-leaders")
-        count *= 4
-    return links
+    leaders = left.groupBy("sketch").agg(F.max(F.struct("weight", "content")).alias("first")).select(
+        "sketch", F.col("first.content").alias("other"), F.col("first.weight").alias("weight"))
+    tries = left.drop("weight").join(leaders, "sketch").where("content <> other").select("content", "other", "weight").distinct()
+    near = _aligned(tries, sequences, "like-leaders")
+    homes = near.groupBy("content").agg(F.max(F.struct("weight", "other"))["other"].alias("home"))
+    parts = left.join(homes, "content", "left").select("sketch", "content", F.coalesce("home", "content").alias("home"))
+    several = (parts.groupBy("sketch").agg(F.count("*").alias("n"), F.min("home").alias("a"), F.max("home").alias("b"))
+               .where("n > 2 and a < b").select("sketch"))
+    unlike = stored(parts.join(several, "sketch").select("content", "home").distinct().join(sequences, "content"), "unlike-leaders")
+    rest = _aligned(_rare_pairs(unlike), sequences, "like-others")
+    return near.unionByName(rest).select(F.col("content").alias("src"), F.col("other").alias("dst"))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -203,11 +253,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     keyed = documents.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-2**63)).alias("id"),
                              F.xxhash64("text").alias("version"), "text")
     signed = stored(keyed.mapInArrow(_sign, "id bigint, version bigint, content bigint, sketches array<bigint>"), "sketches")
-    links = _links(signed, keyed)
     rows = signed.select("id", "version", F.coalesce("content", F.xxhash64("id", "version")).alias("group"))
-    if links is not None:
-        groups = connected_components(links).select(F.col("node").alias("group"), "component")
-        rows = rows.join(groups, "group", "left").select("id", "version", F.coalesce("component", "group").alias("group"))
+    groups = connected_components(_links(signed, keyed)).select(F.col("node").alias("group"), "component")
+    rows = rows.join(groups, "group", "left").select("id", "version", F.coalesce("component", "group").alias("group"))
     first = rows.groupBy("group").agg(F.min(F.struct("id", "version")).alias("of"))
     known = lambda c: F.when(c != -2**63, c)
     return rows.join(first, "group").select(

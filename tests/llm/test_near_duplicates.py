@@ -1,7 +1,9 @@
 import random
 from itertools import combinations
 
-from procnet.llm.near_duplicates import near_duplicates, one_of_each
+import numpy as np
+
+from procnet.llm.near_duplicates import COUNT_SLOTS, near_duplicates, one_of_each, rare_keys, similar
 
 
 def made_up_groups():
@@ -40,6 +42,39 @@ def test_groups_of_edited_copies(spark):
         assert {got[i] for i in group} <= {*group}
 
 
+def test_similar_texts_share_a_rare_key():
+    rng = np.random.default_rng(3)
+    tried = 0
+    for _ in range(3000):
+        size = int(rng.integers(1, 120))
+        a = rng.choice(2000, size, replace=False).astype(np.uint32)
+        b = np.delete(a, rng.integers(0, size, rng.integers(0, size // 5 + 1)))
+        b = np.insert(b, rng.integers(0, len(b) + 1), np.arange(3000, 3000 + rng.integers(0, size // 8 + 1), dtype=np.uint32))
+        if not similar(a, b):
+            continue
+        tried += 1
+        counts = rng.integers(2, 30, COUNT_SLOTS) if tried % 50 == 1 else counts
+        (short_a, long_a), (short_b, long_b) = rare_keys(a, counts), rare_keys(b, counts)
+        assert np.isin(short_a, long_b).any() or np.isin(short_b, long_a).any()
+    assert tried > 500
+
+
+def test_links_of_a_common_passage_and_of_copies_unlike_their_leader(spark):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefgh", k=5))
+    passage, base = [word() for _ in range(60)], [word() for _ in range(140)]
+    edited = lambda words, places: [word() if i in places else w for i, w in enumerate(words)]
+    texts = [edited(base, rng.sample(range(140), 3)) for _ in range(150)] + [base]
+    # Five edits are too many to be like the base, but two texts have the same ones.
+    texts += [edited(t, {9}) for t in [edited(base, {20, 45, 70, 95, 120})] * 2]
+    texts += [[word() for _ in range(40)] + passage for _ in range(150)]
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    got = {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {got[i] for i in range(151)} == {0}
+    assert got[151] == got[152] == 151
+    assert all(got[i] == i for i in range(153, 303))
+
+
 def test_order_counts(spark):
     rng = random.Random(1)
     parts = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(60)) for _ in range(6)]
