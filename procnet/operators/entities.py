@@ -73,6 +73,11 @@ def graph_contracts(records: DataFrame, columns: list[str] | None = None) -> Dat
     return first_in_load_order(records, "contract_id", others).select("contract_id", *others)
 
 
+def supplier_names(records: DataFrame) -> DataFrame:
+    """Supplier keys with the contracted name of their first record in load order."""
+    return first_in_load_order(records, "supplier_id", ["supplier_name"])
+
+
 def graph_suppliers(records: DataFrame, tax_ids: DataFrame, addresses: DataFrame,
                     prefer_legal_name: bool = False) -> DataFrame:
     """One row per supplier key among all records, with type and address.
@@ -174,7 +179,7 @@ def contract_insert_rejects(graph: ProcurementGraph, batch: DataFrame) -> DataFr
     ``batch`` holds fact-shaped rows mapped to contract columns (``contract_id``,
     ``agency_id``, ``supplier_id``, ``modality_id``, ``arrived_at``). Reasons are checked in
     order: unknown agency, unknown supplier, unknown method, then ``duplicate`` for a key
-    the graph already holds or that an earlier-arriving insertable row of the batch took.
+    the graph already holds or that an earlier-arriving row of the batch has, refused or not.
     Exact repeats of one row are refused all but once.
     """
     agencies = graph.agencies.select(F.col("agency_id").alias("_a")).distinct()
@@ -190,10 +195,9 @@ def contract_insert_rejects(graph: ProcurementGraph, batch: DataFrame) -> DataFr
                .join(modalities, copies["modality_id"] == modalities["_m"], "left")
                .join(known, copies["contract_id"] == known["_c"], "left"))
     insertable = F.col("_a").isNotNull() & F.col("_s").isNotNull() & F.col("_m").isNotNull()
-    # The earliest insertable arrival of a key the graph lacks goes in, once.
-    first_arrival = (flagged.where(insertable & F.col("_c").isNull())
-                     .groupBy("contract_id").agg(F.min("arrived_at").alias("_first")))
-    scored = flagged.join(first_arrival, "contract_id", "left")
+    # Only the earliest arrival of a key that the graph lacks can go in, once.
+    first_arrival = batch.groupBy("contract_id").agg(F.min("arrived_at").alias("_first"))
+    scored = flagged.join(first_arrival, "contract_id")
     reason = (F.when(F.col("_a").isNull(), "agency")
               .when(F.col("_s").isNull(), "supplier")
               .when(F.col("_m").isNull(), "modality")

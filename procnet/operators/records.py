@@ -122,7 +122,7 @@ def contract_quality_report(star: Star) -> DataFrame:
     flagged = _reference_flags(star)
 
     def count_if(cond: Column) -> Column:
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+        return F.coalesce(F.sum(F.when(cond, 1).otherwise(0)), F.lit(0)).cast("bigint")
 
     row_checks = flagged.agg(
         F.count(F.lit(1)).alias("_rows"),

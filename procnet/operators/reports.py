@@ -55,11 +55,14 @@ def agency_alert_summary(agencies: DataFrame, repeat_pairs: DataFrame, split_pai
                     F.coalesce("split_suppliers", zero).alias("split_suppliers")))
 
 
-def load_summary(records: DataFrame, addresses: DataFrame, links: DataFrame) -> DataFrame:
-    """One row: records, distinct suppliers, records with an address, address links."""
+def load_summary(records: DataFrame, addresses: DataFrame, address_links: DataFrame) -> DataFrame:
+    """One row: records, distinct suppliers, records with an address, address links.
+
+    ``address_links`` is the one-row count of links between suppliers of one address.
+    """
     with_addr = addresses.where(F.col("address").isNotNull()).select("supplier_id").distinct()
     flagged = records.join(with_addr.withColumn("_has", F.lit(1)), "supplier_id", "left")
     counts = flagged.agg(F.count(F.lit(1)).alias("contracts"),
                          F.count_distinct("supplier_id").alias("suppliers"),
                          F.count("_has").alias("contracts_with_address"))
-    return side_by_side(counts, links.agg(F.count(F.lit(1)).alias("address_links")))
+    return side_by_side(counts, address_links)

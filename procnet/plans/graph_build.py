@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from procnet.functions.text import utc_month
 from procnet.operators import addresses as addr_ops
@@ -75,15 +74,18 @@ def load_graph(star: Star, build: GraphBuild, path: str, mode: str = "overwrite"
                strict: bool = False) -> GraphLoad:
     """Write the graph to ``path`` and return it as read back, with checks and counts.
 
+    Repeated business keys and the load counts are written beside the graph, as the tables
+    ``key_violations`` and ``load_summary``.
     ``strict`` refuses the load when any business key repeats in the input (contract keys
     repeat whenever the extract carries several versions of a contract).
     """
-    violations = key_violations(star, build.records)
+    violations = graph_store.write_report(key_violations(star, build.records), path, "key_violations")
     if strict:
         ent.require_unique(violations)
     graph_store.write_graph(build.graph, path, mode)
     stored = graph_store.read_graph(star.fact.sparkSession, path)
-    summary = load_summary(build.records, build.addresses, stored.supplier_links)
+    counts = load_summary(build.records, build.addresses, stored.supplier_links.agg(F.count("*").alias("address_links")))
+    summary = graph_store.write_report(counts, path, "load_summary")
     return GraphLoad(stored, violations, summary)
 
 
@@ -135,8 +137,9 @@ def incremental_graph_load(star: Star, registry: DataFrame, path: str) -> DataFr
     """Load records month by month of arrival into a growing graph at ``path``.
 
     Each batch appends only keys the stored graph lacks (first write wins, never updated),
-    then records the month in a commit table. A rerun resumes at the first month without
-    a commit, and a replayed month adds nothing because every key it holds already exists.
+    then records the month and its number of records in a commit table. A rerun skips the
+    months committed with as many records as they have now, so a month that has received
+    more since is read again; a replayed month adds only keys that are not stored.
     Returns the stored contracts with the month that inserted them.
     """
     spark = star.fact.sparkSession
@@ -151,10 +154,11 @@ def incremental_graph_load(star: Star, registry: DataFrame, path: str) -> DataFr
     tax_ids = addr_ops.supplier_tax_ids(star.suppliers)
     checkpoint_root(spark)
     addresses = addr_ops.registry_addresses(tax_ids, registry).checkpoint()
-    # Distinct arrival months: bounded by the calendar, so fetching them is safe.
-    months = [r["_month"] for r in records.select("_month").distinct().orderBy("_month").collect()]
+    # One row per arrival month: bounded by the calendar, so fetching them is safe.
+    months = [(r["_month"], r["count"]) for r in records.groupBy("_month").count().orderBy("_month").collect()]
     commit_path = f"{base}/_commits"
-    done = {r["month"] for r in _read_or_empty(spark, commit_path, "month string").collect()}
+    commit_schema = "month string, records bigint"
+    done = {(r["month"], r["records"]) for r in graph_store.read_or_empty(spark, commit_path, commit_schema).collect()}
     stored_schema = {
         "contracts": T.StructType(schemas.CONTRACTS.fields + [T.StructField("loaded_month", T.StringType())]),
         "agencies": schemas.AGENCIES, "suppliers": schemas.SUPPLIERS,
@@ -163,10 +167,10 @@ def incremental_graph_load(star: Star, registry: DataFrame, path: str) -> DataFr
     }
 
     def stored(name: str) -> DataFrame:
-        return _read_or_empty(spark, f"{base}/{name}", stored_schema[name])
+        return graph_store.read_or_empty(spark, f"{base}/{name}", stored_schema[name])
 
-    for month in months:
-        if month in done:
+    for month, size in months:
+        if (month, size) in done:
             continue
         batch = records.where(F.col("_month") == month)
         tables = {
@@ -192,14 +196,6 @@ def incremental_graph_load(star: Star, registry: DataFrame, path: str) -> DataFr
         (ent.contract_edges(inserted).join(month_edges, ["src", "rel", "dst"], "left_anti")
          .withColumn("loaded_month", F.lit(month))
          .write.mode("append").partitionBy("loaded_month").parquet(f"{base}/edges"))
-        spark.createDataFrame([(month,)], "month string").write.mode("append").parquet(commit_path)
+        spark.createDataFrame([(month, size)], commit_schema).write.mode("append").parquet(commit_path)
     return stored("contracts").select("contract_id", "agency_id", "supplier_id", "modality_id",
                                       "total_value", "signed_on", "loaded_month")
-
-
-def _read_or_empty(spark, path: str, schema) -> DataFrame:
-    """The Parquet table at ``path``, or an empty table when nothing was written yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)

@@ -22,7 +22,7 @@ from procnet.operators import reports
 from procnet.operators import spend
 from procnet.plans import graph_build
 from procnet.session import checkpoint_root, scratch_path
-from procnet.sources import graph_store
+from procnet.sources import graph_store, schemas
 from procnet.sources.tables import read_bids, read_partners, read_registry, read_responses, read_star
 from procnet.streaming import contract_stream
 
@@ -102,6 +102,11 @@ class AuditContext:
             return ent.graph_suppliers(records, tax_ids, addresses).checkpoint()
         return self._memo("suppliers", make)
 
+    @property
+    def supplier_names(self) -> DataFrame:
+        """Graph suppliers with their name only, for jobs that need no address."""
+        return self._memo("supplier_names", lambda: ent.supplier_names(rec.resolve_records(self.star)))
+
     @property
     def tax_ids(self) -> DataFrame:
         return self._memo("tax_ids", lambda: addr_ops.supplier_tax_ids(self.star.suppliers))
@@ -225,17 +230,17 @@ def agency_contracts(spark: SparkSession, source: str, agency_id: str | None = N
 
 def agency_supplier_totals(spark: SparkSession, source: str, agency_id: str | None = None) -> DataFrame:
     ctx = AuditContext(spark, source)
-    return spend.agency_supplier_totals(ctx.contracts, ctx.suppliers, agency_id or ctx.busiest_agency)
+    return spend.agency_supplier_totals(ctx.contracts, ctx.supplier_names, agency_id or ctx.busiest_agency)
 
 
 def multi_agency_suppliers(spark: SparkSession, source: str) -> DataFrame:
     ctx = AuditContext(spark, source)
-    return spend.multi_agency_suppliers(ctx.contracts, ctx.suppliers)
+    return spend.multi_agency_suppliers(ctx.contracts, ctx.supplier_names)
 
 
 def repeat_contracts(spark: SparkSession, source: str) -> DataFrame:
     ctx = AuditContext(spark, source)
-    return pair_ops.repeat_contracts(ctx.contracts, ctx.agencies, ctx.suppliers)
+    return pair_ops.repeat_contracts(ctx.contracts, ctx.agencies, ctx.supplier_names)
 
 
 def repeat_contract_edges(spark: SparkSession, source: str) -> DataFrame:
@@ -244,12 +249,12 @@ def repeat_contract_edges(spark: SparkSession, source: str) -> DataFrame:
 
 def split_purchases(spark: SparkSession, source: str) -> DataFrame:
     ctx = AuditContext(spark, source)
-    return pair_ops.split_purchases(ctx.contracts, ctx.agencies, ctx.suppliers)
+    return pair_ops.split_purchases(ctx.contracts, ctx.agencies, ctx.supplier_names)
 
 
 def split_purchases_over_limit(spark: SparkSession, source: str) -> DataFrame:
     ctx = AuditContext(spark, source)
-    return pair_ops.split_purchases(ctx.contracts, ctx.agencies, ctx.suppliers, require_sum=True)
+    return pair_ops.split_purchases(ctx.contracts, ctx.agencies, ctx.supplier_names, require_sum=True)
 
 
 def split_purchase_edges(spark: SparkSession, source: str) -> DataFrame:
@@ -370,7 +375,10 @@ def load_summary(spark: SparkSession, source: str) -> DataFrame:
     ctx = AuditContext(spark, source)
     records = rec.resolve_records(ctx.star)
     addresses = addr_ops.registry_addresses(ctx.tax_ids, ctx.registry)
-    return reports.load_summary(records, addresses, ctx.same_address)
+    # An address of k suppliers has k(k - 1)/2 links: no pair is built to be counted.
+    links = link_ops.busy_addresses(ctx.suppliers).agg(
+        F.coalesce(F.sum("link_count"), F.lit(0).cast("bigint")).alias("address_links"))
+    return reports.load_summary(records, addresses, links)
 
 
 # Bids.
@@ -426,21 +434,17 @@ def incremental_graph_load(spark: SparkSession, source: str, output: str | None
                                               output or scratch_path(spark, "incremental"))
 
 
-def _graph_before(ctx: AuditContext, cutoff: str) -> ent.ProcurementGraph:
-    """The graph built only from records that arrived before ``cutoff``."""
+def _keys_before(ctx: AuditContext, cutoff: str) -> ent.ProcurementGraph:
+    """The keys of the graph built only from records that arrived before ``cutoff``."""
     early = rec.resolve_records(ctx.star).where(F.col("arrived_at") < F.lit(cutoff).cast("timestamp"))
-    tax_ids = ctx.tax_ids
-    addresses = addr_ops.registry_addresses(tax_ids, ctx.registry)
-    suppliers = ent.graph_suppliers(early, tax_ids, addresses)
-    return ent.ProcurementGraph(ent.graph_agencies(early, ctx.star.agencies), suppliers,
-                                ent.graph_modalities(early, ctx.star.modalities),
-                                ent.graph_contracts(early, ["contract_id"]), link_ops.same_address_links(suppliers))
+    return ent.ProcurementGraph(*[early.select(key).distinct() for key in ("agency_id", "supplier_id", "modality_id", "contract_id")],
+                                supplier_links=ctx.spark.createDataFrame([], schemas.GRAPH_SCHEMAS["supplier_links"]))
 
 
 def contract_insert_rejects(spark: SparkSession, source: str, cutoff: str = ARRIVAL_CUTOFF) -> DataFrame:
     """Rows arriving after ``cutoff`` that a plain insert into the earlier graph refuses."""
     ctx = AuditContext(spark, source)
-    existing = _graph_before(ctx, cutoff)
+    existing = _keys_before(ctx, cutoff)
     fact = ctx.star.fact
     batch = fact.where(F.col("atualizado_em") >= F.lit(cutoff).cast("timestamp")).select(
         F.col("id_contrato_pncp").alias("contract_id"), F.col("orgao_entidade_id").alias("agency_id"),
@@ -460,11 +464,17 @@ def detach_delete_suppliers(spark: SparkSession, source: str, supplier_ids: Data
                                                                 "modality_id")
 
 
-def insert_supplier_links(spark: SparkSession, source: str, rows: DataFrame) -> DataFrame:
-    """Stored links after inserting caller rows (a, b, link_type) between known suppliers."""
-    ctx = AuditContext(spark, source)
-    stored, _rejected = link_ops.insert_links(ctx.same_address, ctx.suppliers, rows)
-    return stored
+def insert_supplier_links(spark: SparkSession, source: str, rows: DataFrame,
+                          output: str | None = None) -> DataFrame:
+    """Stored links after inserting caller rows (a, b, link_type) between known suppliers.
+
+    Rows with an unknown or equal endpoint are written beside the links, as the table
+    ``rejected_links`` with the reason.
+    """
+    links, rejected = insert_supplier_links_with_rejects(spark, source, rows)
+    path = output or scratch_path(spark, "supplier-links")
+    graph_store.write_report(rejected, path, "rejected_links")
+    return graph_store.write_report(links, path, "supplier_links")
 
 
 def insert_supplier_links_with_rejects(spark: SparkSession, source: str,
@@ -486,7 +496,7 @@ def new_split_alerts(spark: SparkSession, source: str, cutoff: str = ARRIVAL_CUT
     pairs = pair_ops.close_pairs_with_new(accepted.where(late & small), accepted.where(~late & small),
                                           ["agency_id", "supplier_id"])
     return (pairs.join(ctx.agencies.select("agency_id", "agency_name"), "agency_id", "left")
-            .join(ctx.suppliers.select("supplier_id", "supplier_name"), "supplier_id", "left")
+            .join(ctx.supplier_names, "supplier_id", "left")
             .select(*pair_ops.SPLIT_COLUMNS))
 
 

@@ -9,8 +9,7 @@ b AS (SELECT id_contrato_pncp AS contract_id, atualizado_em AS arrived_at,
              coalesce(id_modalidade IN (SELECT modality_id FROM ex_m), false) AS m_ok,
              id_contrato_pncp IN (SELECT contract_id FROM ex_c) AS known
       FROM fato_contratos WHERE atualizado_em >= TIMESTAMPTZ '2026-01-01 00:00:00+00'),
-ranked AS (SELECT *, row_number() OVER (PARTITION BY contract_id, (a_ok AND s_ok AND m_ok AND NOT known)
-                                        ORDER BY arrived_at) AS rn FROM b)
+ranked AS (SELECT *, row_number() OVER (PARTITION BY contract_id ORDER BY arrived_at) AS rn FROM b)
 SELECT contract_id, arrived_at,
        CASE WHEN NOT a_ok THEN 'agency' WHEN NOT s_ok THEN 'supplier' WHEN NOT m_ok THEN 'modality' ELSE 'duplicate' END AS reason
 FROM ranked

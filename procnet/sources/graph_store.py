@@ -8,8 +8,10 @@ groups for filters on those columns.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from procnet.operators.entities import ProcurementGraph
 from procnet.sources import schemas
@@ -40,3 +42,20 @@ def read_graph(spark: SparkSession, path: str) -> ProcurementGraph:
         name: spark.read.schema(schemas.GRAPH_SCHEMAS[name]).parquet(f"{base}/{name}")
         for name in TABLE_ORDER
     })
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty table when nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def write_report(df: DataFrame, path: str, name: str) -> DataFrame:
+    """Write a small report table beside the graph tables at ``path`` and read it back."""
+    target = f"{path.rstrip('/')}/{name}"
+    df.write.mode("overwrite").parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)

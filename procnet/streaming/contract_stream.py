@@ -22,15 +22,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from procnet.functions.text import VERSION_KEY, strip_ws
+from procnet.operators.entities import supplier_names
 from procnet.operators.pairs import MAX_DAYS, NO_BID_LIMIT, REPEAT_COLUMNS, SPLIT_COLUMNS, close_pairs_with_new
+from procnet.operators.records import resolve_records
 from procnet.session import checkpoint_root
 from procnet.sources import schemas
+from procnet.sources.graph_store import read_or_empty
 from procnet.sources.tables import Star
 
 # Fact columns the stream reads; copies of a row share contract key and arrival instant.
@@ -64,14 +66,6 @@ def read_fact_stream(spark: SparkSession, source_dir: str, files_per_batch: int
             .parquet(source_dir))
 
 
-def _earlier(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
-    try:
-        df = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    return df.where(F.col("batch_id") < batch_id)
-
-
 def _write(df: DataFrame, store: StreamStore, name: str, batch_id: int) -> None:
     df.drop("batch_id").write.mode("overwrite").parquet(f"{store.path(name)}/batch_id={batch_id}")
 
@@ -87,13 +81,16 @@ class ContractStreamBatch:
         self.threshold = threshold
         self.max_days = max_days
         self._keys: tuple[DataFrame, DataFrame, DataFrame] | None = None
+        self._names: tuple[DataFrame, DataFrame] | None = None
 
     def names(self) -> tuple[DataFrame, DataFrame]:
-        agencies = self.star.agencies.select(F.col("orgao_entidade_id").alias("agency_id"),
-                                             F.col("nome_orgao").alias("agency_name"))
-        suppliers = self.star.suppliers.select(F.col("cnpj_contratada").alias("_raw"),
-                                               F.col("nome_contratada").alias("supplier_name"))
-        return agencies, suppliers
+        """Agency names, and the graph's supplier names, written once for the whole stream."""
+        if self._names is None:
+            checkpoint_root(self.star.fact.sparkSession)
+            agencies = self.star.agencies.select(F.col("orgao_entidade_id").alias("agency_id"),
+                                                 F.col("nome_orgao").alias("agency_name"))
+            self._names = agencies, supplier_names(resolve_records(self.star)).checkpoint()
+        return self._names
 
     def dimension_keys(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Distinct agency, supplier and method keys, written once for the whole stream.
@@ -127,7 +124,7 @@ class ContractStreamBatch:
             _write(quarantine, self.store, "quarantine", batch_id)
         accepted = flagged.where(ok).select(
             F.col("id_contrato_pncp").alias("contract_id"), F.col("orgao_entidade_id").alias("agency_id"),
-            strip_ws("cnpj_contratada").alias("supplier_id"), F.col("cnpj_contratada").alias("_raw"),
+            strip_ws("cnpj_contratada").alias("supplier_id"),
             F.col("id_modalidade").alias("modality_id"), F.col("numero_contrato").alias("contract_number"),
             F.coalesce("valor_global", F.lit(0).cast("decimal(18,2)")).alias("total_value"),
             F.col("data_assinatura").alias("signed_on"), F.col("atualizado_em").alias("arrived_at"))
@@ -135,11 +132,11 @@ class ContractStreamBatch:
                  .agg(F.min_by(F.struct(*[c for c in accepted.columns if c != "contract_id"]),
                                F.col("arrived_at")).alias("_r"))
                  .select("contract_id", "_r.*"))
-        prior = _earlier(spark, self.store.path("contracts"), _STORED, batch_id)
+        prior = read_or_empty(spark, self.store.path("contracts"), STREAM_CONTRACT).where(F.col("batch_id") < batch_id)
         new = (first.join(prior.select("contract_id"), "contract_id", "left_anti")
                .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        _write(new.select(*_STORED.fieldNames()), self.store, "contracts", batch_id)
-        new = spark.read.schema(_STORED).parquet(f"{self.store.path('contracts')}/batch_id={batch_id}")
+        _write(new.select(*STREAM_CONTRACT.fieldNames()), self.store, "contracts", batch_id)
+        new = spark.read.schema(STREAM_CONTRACT).parquet(f"{self.store.path('contracts')}/batch_id={batch_id}")
         if "agency_spend" in self.outputs:
             delta = new.groupBy("agency_id").agg(F.count(F.lit(1)).alias("contract_count"),
                                                  F.sum("total_value").cast("decimal(28,2)").alias("total_value"))
@@ -157,11 +154,8 @@ class ContractStreamBatch:
         agencies, suppliers = self.names()
 
         def named(pairs: DataFrame, columns: list[str]) -> DataFrame:
-            key1 = new.select(F.col("contract_id").alias("contract_id_1"), "_raw").unionByName(
-                old.select(F.col("contract_id").alias("contract_id_1"), "_raw"))
             return (pairs.join(agencies, "agency_id", "left")
-                    .join(key1, "contract_id_1", "left")
-                    .join(suppliers, "_raw", "left")
+                    .join(suppliers, "supplier_id", "left")
                     .select(*columns))
 
         if want_repeat:
@@ -174,9 +168,6 @@ class ContractStreamBatch:
             _write(named(pairs, SPLIT_COLUMNS), self.store, "split_alerts", batch_id)
 
 
-_STORED = T.StructType(STREAM_CONTRACT.fields + [T.StructField("_raw", T.StringType())])
-
-
 def run_contract_stream(stream: DataFrame, star: Star, store_root: str, checkpoint: str,
                         outputs: tuple[str, ...] = OUTPUTS, available_now: bool = True):
     """Start the stream; with ``available_now`` it processes what has arrived and stops."""
@@ -192,7 +183,7 @@ def stream_table(spark: SparkSession, store_root: str, name: str) -> DataFrame:
 
 
 def stream_contracts(spark: SparkSession, store_root: str) -> DataFrame:
-    return spark.read.schema(_STORED).parquet(StreamStore(store_root).path("contracts")).select(
+    return spark.read.schema(STREAM_CONTRACT).parquet(StreamStore(store_root).path("contracts")).select(
         "contract_id", "agency_id", "supplier_id", "modality_id", "total_value", "signed_on", "arrived_at")
 
 
@@ -217,7 +208,7 @@ def accepted_contracts(star: Star) -> DataFrame:
           .join(F.broadcast(modality_keys), rows["id_modalidade"] == modality_keys["_m"]))
     accepted = ok.select(
         F.col("id_contrato_pncp").alias("contract_id"), F.col("orgao_entidade_id").alias("agency_id"),
-        strip_ws("cnpj_contratada").alias("supplier_id"), F.col("cnpj_contratada").alias("_raw"),
+        strip_ws("cnpj_contratada").alias("supplier_id"),
         F.col("id_modalidade").alias("modality_id"), F.col("numero_contrato").alias("contract_number"),
         F.coalesce("valor_global", F.lit(0).cast("decimal(18,2)")).alias("total_value"),
         F.col("data_assinatura").alias("signed_on"), F.col("atualizado_em").alias("arrived_at"))
