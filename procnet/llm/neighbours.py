@@ -13,6 +13,7 @@ no more than any other. Queries whose lists hold too few vectors read all lists.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,7 +30,7 @@ MAX_LISTS = 4096
 SAMPLE_PER_LIST = 24
 # Lists that a vector is entered in at most, and how much farther than the nearest they may be.
 COPIES, COPY_RATIO = 6, 1.12
-# Lists that a query reads at most, and how much farther than the nearest they may be.
+# Lists that a query may read in a small table, and how much farther than the nearest they may be.
 PROBES, PROBE_RATIO = 48, 1.35
 # Rows of a list that one task compares at a time.
 BLOCK_ROWS = 4096
@@ -38,6 +39,14 @@ _LINKS = 16
 _BEAM = 48
 
 
+def lists_to_read(lists: int) -> int:
+    """Lists that a query reads at most, of ``lists``.
+
+    The neighbours of a vector are spread over more lists the more there are.
+    """
+    return max(PROBES, math.ceil(3 * math.sqrt(lists)))
+
+
 def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-300)
 
@@ -77,14 +86,16 @@ class Centres:
     def nearest(self, rows: np.ndarray, count: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
         """(row, list) of the up to ``count`` nearest lists within ``ratio`` of the least distance."""
         out = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
-        for first in range(0, len(rows), 128):
-            part = _unit(rows[first:first + 128])
-            beam = np.broadcast_to(np.linspace(0, len(self.place) - 1, _BEAM).astype(np.int64), (len(part), _BEAM))
+        width = max(_BEAM, count)
+        step = max(1, 128 * _BEAM // width)
+        for first in range(0, len(rows), step):
+            part = _unit(rows[first:first + step])
+            beam = np.broadcast_to(np.linspace(0, len(self.place) - 1, width).astype(np.int64), (len(part), width))
             for _ in range(32):
                 reach = np.sort(np.concatenate([beam, self.links[beam].reshape(len(part), -1)], axis=1), axis=1)
                 far = 2 - 2 * np.einsum("rd,rcd->rc", part, self.place[reach])
                 far[:, 1:][reach[:, 1:] == reach[:, :-1]] = np.inf
-                order = np.argsort(far, axis=1, kind="stable")[:, :_BEAM]
+                order = np.argsort(far, axis=1, kind="stable")[:, :width]
                 found = np.take_along_axis(reach, order, axis=1)
                 if np.array_equal(found, beam):
                     break
@@ -172,7 +183,7 @@ def nearest_vectors(embeddings: DataFrame, queries, k: int = 5) -> DataFrame:
     distinct = stored(asked.select("key", "embedding").distinct(), "query-vectors")
     index = stored(entries.mapInArrow(_enter(shared, COPIES, COPY_RATIO),
                                       "key bigint, embedding array<float>, ids array<bigint>, list bigint"), "posting-lists")
-    probes = distinct.mapInArrow(_enter(shared, PROBES, PROBE_RATIO), "key bigint, embedding array<float>, list bigint")
+    probes = distinct.mapInArrow(_enter(shared, lists_to_read(len(centres.place)), PROBE_RATIO), "key bigint, embedding array<float>, list bigint")
     found = stored(_search(probes, index, k + 1), "found-vectors")
     few = distinct.join(found.groupBy("key").count().where(F.col("count") > k), "key", "left_anti")
     if not few.isEmpty():

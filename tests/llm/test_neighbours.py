@@ -3,7 +3,8 @@ import os
 import numpy as np
 import pytest
 
-from procnet.llm.neighbours import nearest_vectors
+from procnet.llm.neighbours import (COPIES, COPY_RATIO, LIST_ROWS, PROBE_RATIO, SAMPLE_PER_LIST, Centres, lists_to_read,
+                                    nearest_vectors)
 
 QUERIES = "vec_id % 50 = 0"
 
@@ -30,6 +31,20 @@ def test_recall_on_the_sample_tables(spark):
     assert hits >= 0.9 * len(rows), hits / len(rows)
 
 
+def test_queries_reach_their_neighbours_among_thousands_of_lists():
+    x = np.random.default_rng(5).standard_normal((600_000, 64), dtype=np.float32)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    lists = len(x) // LIST_ROWS + 1
+    centres = Centres.fit(x[:lists * SAMPLE_PER_LIST].astype(np.float64), lists)
+    queries = x[-200:]
+    near = np.argpartition(queries @ x[:-200].T, -5, axis=1)[:, -5:]
+    row, entered = centres.nearest(x[near.ravel()], COPIES, COPY_RATIO)
+    held = [{*entered[row == i]} for i in range(near.size)]
+    row, read = centres.nearest(queries, lists_to_read(lists), PROBE_RATIO)
+    reached = [not held[i].isdisjoint(read[row == i // 5]) for i in range(near.size)]
+    assert np.mean(reached) >= 0.9, np.mean(reached)
+
+
 def test_small_and_odd_tables(spark):
     rng = np.random.default_rng(2)
     rows = [(i, [float(np.float32(x)) for x in rng.normal(size=4)], "x") for i in range(60)]
