@@ -1,7 +1,7 @@
 """Find licence statements in texts by ordered signature rules.
 
 A rule is a regular expression over the words of a text in lower case, one space apart. It
-runs only on texts that hold its keyword. When detections overlap, one that lies within a
+runs only on texts with a word that starts with its keyword. When detections overlap, one that lies within a
 detection of the same or a higher priority is dropped: "gnu affero general public license"
 is one AGPL statement, not a GPL statement as well. Base phrases are always reported.
 """
@@ -19,7 +19,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 # Phrases that are reported wherever their words stand in a row, and their labels.
 BASE = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Label, keyword that a text must hold, expression for the name, and versions that get labels of their own.
+# Label, start of a word in every match, expression for the name, and versions that get labels of their own.
 LICENSES = [
     ("agpl", "affero", r"(?:gnu )?affero general public licen[cs]e", "3"),
     ("apache", "apache", r"apache(?: software)?(?: licen[cs]e)?", "1 2"),
@@ -28,11 +28,11 @@ LICENSES = [
     ("bsd-2-clause", "bsd", r"(?:2 clause|simplified|freebsd) bsd(?: licen[cs]e)?", ""),
     ("bsd-3-clause", "bsd", r"(?:3 clause|new|modified|revised) bsd(?: licen[cs]e)?", ""),
     ("bsd", "bsd", r"bsd(?: style)? licen[cs]e", ""),
-    ("cc-by-nc-nd", "cc", r"cc by nc nd", "2 3 4"),
-    ("cc-by-nc-sa", "cc", r"cc by nc sa", "2 3 4"),
-    ("cc-by-nc", "cc", r"cc by nc", "2 3 4"),
-    ("cc-by-nd", "cc", r"cc by nd", "2 3 4"),
-    ("cc-by-sa", "cc", r"cc by sa", "2 3 4"),
+    ("cc-by-nc-nd", "cc by", r"cc by nc nd", "2 3 4"),
+    ("cc-by-nc-sa", "cc by", r"cc by nc sa", "2 3 4"),
+    ("cc-by-nc", "cc by", r"cc by nc", "2 3 4"),
+    ("cc-by-nd", "cc by", r"cc by nd", "2 3 4"),
+    ("cc-by-sa", "cc by", r"cc by sa", "2 3 4"),
     ("cc-by", "creative", r"creative commons attribution", "2 3 4"),
     ("cc-by-sa", "creative", r"creative commons attribution share ?alike", "2 3 4"),
     ("cc-by-nc", "creative", r"creative commons attribution non ?commercial", "2 3 4"),
@@ -47,11 +47,11 @@ LICENSES = [
     ("gfdl", "documentation", r"gnu free documentation licen[cs]e", "1"),
     ("gpl", "gnu", r"gnu(?: general public)? licen[cs]e", "1 2 3"),
     ("gpl", "gpl", r"(?:gnu )?gpl", "1 2 3"),
-    ("isc", "isc", r"isc licen[cs]e", ""),
+    ("isc", "isc licen", r"isc licen[cs]e", ""),
     ("lgpl", "lesser", r"(?:gnu )?lesser general public licen[cs]e", "2 3"),
     ("lgpl", "library", r"gnu library general public licen[cs]e", "2"),
     ("lgpl", "lgpl", r"(?:gnu )?lgpl", "2 3"),
-    ("mit", "mit", r"mit licen[cs]e", ""),
+    ("mit", "mit licen", r"mit licen[cs]e", ""),
     ("mpl", "mozilla", r"mozilla public licen[cs]e", "1 2"),
     ("mpl", "mpl", r"mpl", "1 2"),
     ("odbl", "database", r"open database licen[cs]e", "1"),
@@ -71,14 +71,15 @@ STATEMENTS = [
     (1, 0.6, r"{name}"),
 ]
 
-# Statements about rights that name no licence: label, keyword, confidence, expression.
+# Statements about rights that name no licence: label, start of a word in every match, confidence, expression.
 NOTICES = [
     ("copyright", "copyright", 0.5, r"copyright(?: c)? (?:1[89]|20)\d\d"),
     ("no-derivatives", "derivative", 0.5, r"no derivative works"),
     ("no-warranty", "warranty", 0.4, r"without (?:any )?warranty of any kind"),
     ("permissive", "permission", 0.7, r"permission is hereby granted free of charge"),
     ("permissive", "redistribution", 0.7, r"redistribution and use in source and binary forms"),
-    ("reserved", "reproduced", 0.7, r"(?:may|must) not be (?:reproduced|copied) without (?:prior |written )*permission"),
+    ("reserved", "reproduced", 0.7, r"(?:may|must) not be reproduced without (?:prior |written )*permission"),
+    ("reserved", "copied", 0.7, r"(?:may|must) not be copied without (?:prior |written )*permission"),
 ]
 
 
@@ -91,12 +92,12 @@ class Rule(NamedTuple):
 
 
 def _rule(label: str, keyword: str, priority: int, confidence: float, words: str) -> Rule:
-    return Rule(label, keyword.encode(), priority, confidence, re.compile(f" {words}(?= )".encode()))
+    return Rule(label, f" {keyword}".encode(), priority, confidence, re.compile(f" {words}(?= )".encode()))
 
 
 def rules() -> list[Rule]:
     """Every signature: each licence, with and without a version, in each kind of statement."""
-    out = [_rule(label, phrase.split()[0], 1, 0.6, phrase) for phrase, label in BASE.items()]
+    out = [_rule(label, phrase, 1, 0.6, phrase) for phrase, label in BASE.items()]
     for label, keyword, name, versions in LICENSES:
         for priority, confidence, statement in STATEMENTS:
             out.append(_rule(label, keyword, priority, confidence, statement.format(name=name)))
@@ -135,10 +136,10 @@ def _unsuppressed(found: list[tuple[int, int, Rule]]) -> list[Rule]:
 def scan(text: str | None) -> tuple:
     """n_words, n_base, first_word, last_word, base_labels, labels and score of one text."""
     words = _WORD.findall((text or "").encode().lower())
-    present = _KEYWORDS.intersection(words)
+    spaced = b" " + b" ".join(words) + b" "
+    present = {k for k in _KEYWORDS if k in spaced}
     if not present:
         return len(words), 0, None, None, "", "", 0.0
-    spaced = b" " + b" ".join(words) + b" "
     base = [(place[0], label) for find, label in _BASE for place in _places(find, spaced)]
     found = [(*place, rule) for rule in RULES if rule.keyword in present for place in _places(rule.find, spaced)]
     kept = _unsuppressed(found)

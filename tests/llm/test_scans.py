@@ -50,6 +50,13 @@ def test_licence_rules():
     assert scan("see cc by nc sa 4.0")[4:6] == ("cc-by", "cc-by,cc-by-nc-sa-4")
 
 
+def test_keywords_pass_every_text_that_a_rule_matches():
+    for text, labels in (("Licensed under GPLv3", "gpl-3"), ("licensed under LGPLv2.1", "lgpl-2"), ("see MPLv2", "mpl-2"),
+                         ("It must not be copied without permission", "reserved"),
+                         ("It may not be reproduced without prior written permission", "reserved")):
+        assert scan(text)[5] == labels, text
+
+
 def test_licence_report_of_odd_rows(spark):
     df = spark.createDataFrame([(1, None, 1), (1, "", 1), (None, "cc by " * 3000, 2)], "doc_id long, text string, score int")
     got = sorted(map(tuple, license_report(df).collect()), key=str)
