@@ -22,6 +22,7 @@ BASE = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved"
 # Label, start of a word in every match, expression for the name, and versions that get labels of their own.
 LICENSES = [
     ("agpl", "affero", r"(?:gnu )?affero general public licen[cs]e", "3"),
+    ("agpl", "agpl", r"(?:gnu )?agpl", "3"),
     ("apache", "apache", r"apache(?: software)?(?: licen[cs]e)?", "1 2"),
     ("artistic", "artistic", r"(?:perl )?artistic licen[cs]e", "1 2"),
     ("boost", "boost", r"boost software licen[cs]e", "1"),
@@ -63,6 +64,38 @@ LICENSES = [
     ("zlib", "zlib", r"zlib(?: libpng)? licen[cs]e", ""),
 ]
 
+# SPDX identifiers as words: label, expression, and versions that get labels of their own.
+IDENTIFIERS = [
+    ("agpl", r"agpl", "3"),
+    ("apache", r"apache", "1 2"),
+    ("artistic", r"artistic", "1 2"),
+    ("boost", r"bsl", "1"),
+    ("bsd", r"(?:0bsd|bsd [14] clause)", ""),
+    ("bsd-2-clause", r"bsd 2 clause", ""),
+    ("bsd-3-clause", r"bsd 3 clause", ""),
+    ("cc-by", r"cc by", "2 3 4"),
+    ("cc-by-nc", r"cc by nc", "2 3 4"),
+    ("cc-by-nc-nd", r"cc by nc nd", "2 3 4"),
+    ("cc-by-nc-sa", r"cc by nc sa", "2 3 4"),
+    ("cc-by-nd", r"cc by nd", "2 3 4"),
+    ("cc-by-sa", r"cc by sa", "2 3 4"),
+    ("cc0", r"cc0", "1"),
+    ("cddl", r"cddl", "1"),
+    ("epl", r"epl", "1 2"),
+    ("eupl", r"eupl", "1"),
+    ("gfdl", r"gfdl", "1"),
+    ("gpl", r"gpl", "1 2 3"),
+    ("isc", r"isc", ""),
+    ("lgpl", r"lgpl", "2 3"),
+    ("mit", r"mit", ""),
+    ("mpl", r"mpl", "1 2"),
+    ("odbl", r"odbl", "1"),
+    ("ofl", r"ofl", "1"),
+    ("unlicense", r"unlicense", ""),
+    ("wtfpl", r"wtfpl", ""),
+    ("zlib", r"zlib", ""),
+]
+
 # How a name is used, from the clearest statement to a mere mention: priority, confidence, expression.
 STATEMENTS = [
     (4, 1.0, r"spdx licen[cs]e identifier {name}"),
@@ -104,11 +137,32 @@ def rules() -> list[Rule]:
             for version in versions.split():
                 full = rf"{name}(?: version| v)? ?v?{version}(?: \d)?(?: only| or later)?"
                 out.append(_rule(f"{label}-{version}", keyword, priority, confidence, statement.format(name=full)))
+    # Short identifiers such as "mit" are words of their own elsewhere, so only this statement takes them without "license".
+    under = r"licensed under (?:the )?(?:terms of )?(?:the |an? )?"
+    for label, name, versions in IDENTIFIERS:
+        out.append(_rule(label, "licensed under", 3, 0.95, under + name))
+        for version in versions.split():
+            out.append(_rule(f"{label}-{version}", "licensed under", 3, 0.95, rf"{under}{name} ?v?{version}(?: \d)?(?: only| or later)?"))
     return out + [_rule(label, keyword, 1, confidence, words) for label, keyword, confidence, words in NOTICES]
 
 
+def identifier_rules() -> list[Rule]:
+    """A signature for each SPDX identifier, with and without a version, inside an SPDX line."""
+    out = []
+    for label, name, versions in IDENTIFIERS:
+        out.append(_rule(label, "spdx", 4, 1.0, name))
+        for version in versions.split():
+            out.append(_rule(f"{label}-{version}", "spdx", 4, 1.0, rf"{name} {version}(?: \d)?(?: only| or later)?"))
+    return out
+
+
 RULES = rules()
-_KEYWORDS = {r.keyword for r in RULES}
+_IDENTIFIER_RULES = identifier_rules()
+# An SPDX line: identifiers, known or not, joined by "or" and "and", each with an exception or none.
+_OPERAND = (rf"(?:{'|'.join(sorted((i[1] for i in IDENTIFIERS), key=len, reverse=True))}|[^ ]+(?:(?: [^ ]+){{1,6}}?(?= (?:or|and) ))?)(?: \d+)*(?: only| or later)?"
+            r"(?: with (?:[^ ]+ ){1,4}?exception(?: \d+)*)?")
+_SPDX = re.compile(rf" spdx licen[cs]e identifier {_OPERAND}(?: (?:or|and) {_OPERAND})*(?= )".encode())
+_KEYWORDS = {r.keyword for r in (*RULES, *_IDENTIFIER_RULES)}
 _BASE = [(re.compile(f" {phrase}(?= )".encode()), label) for phrase, label in BASE.items()]
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 
@@ -121,6 +175,14 @@ def _places(find: re.Pattern[bytes], text: bytes) -> Iterator[tuple[int, int]]:
         yield word, word + match[0].count(b" ")
 
 
+def _identifiers(text: bytes) -> Iterator[tuple[int, int, Rule]]:
+    """Detections of the identifiers in the SPDX lines of ``text``."""
+    for first, line in zip((p[0] for p in _places(_SPDX, text)), _SPDX.finditer(text), strict=True):
+        for rule in _IDENTIFIER_RULES:
+            for start, end in _places(rule.find, line[0] + b" "):
+                yield first + start, first + end, rule
+
+
 def _unsuppressed(found: list[tuple[int, int, Rule]]) -> list[Rule]:
     """Rules of the detections that no other of at least their priority contains."""
     kept: list[Rule] = []
@@ -142,6 +204,8 @@ def scan(text: str | None) -> tuple:
         return len(words), 0, None, None, "", "", 0.0
     base = [(place[0], label) for find, label in _BASE for place in _places(find, spaced)]
     found = [(*place, rule) for rule in RULES if rule.keyword in present for place in _places(rule.find, spaced)]
+    if b" spdx " in spaced:
+        found += _identifiers(spaced)
     kept = _unsuppressed(found)
     starts, own = [b[0] for b in base], {b[1] for b in base}
     return (len(words), len(base), min(starts, default=None), max(starts, default=None), ",".join(sorted(own)),

@@ -57,6 +57,18 @@ def test_keywords_pass_every_text_that_a_rule_matches():
         assert scan(text)[5] == labels, text
 
 
+def test_spdx_identifiers():
+    for line, labels in (
+            ("MIT", "mit"), ("ISC", "isc"), ("Zlib", "zlib"), ("BSD-3-Clause", "bsd-3-clause"), ("AGPL-3.0-only", "agpl-3"),
+            ("EPL-2.0", "epl-2"), ("Artistic-2.0", "artistic-2"), ("BSL-1.0", "boost-1"), ("OFL-1.1", "ofl-1"),
+            ("Apache License 2.0", "apache-2"), ("(MIT OR Apache-2.0)", "apache-2,mit"), ("LicenseRef-Our-Own OR ISC", "isc"),
+            ("GPL-2.0-or-later WITH Classpath-exception-2.0 AND BSD-2-Clause", "bsd-2-clause,gpl-2")):
+        assert scan(f"# SPDX-License-Identifier: {line}\nimport os")[5:] == (labels, 1.0), line
+    for text, labels in (("Licensed under AGPLv3", "agpl-3"), ("Licensed under MIT", "mit"), ("licensed under the EPL-2.0", "epl-2"),
+                         ("licensed under BSD-3-Clause", "bsd-3-clause"), ("Licensed under the Apache License 2.0", "apache-2")):
+        assert scan(text)[5:] == (labels, 0.95), text
+
+
 def test_licence_report_of_odd_rows(spark):
     df = spark.createDataFrame([(1, None, 1), (1, "", 1), (None, "cc by " * 3000, 2)], "doc_id long, text string, score int")
     got = sorted(map(tuple, license_report(df).collect()), key=str)
