@@ -13,6 +13,7 @@ aligned with each other afterwards. So a host with a third of all pages needs no
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -88,11 +89,16 @@ def blocks(page: str | None) -> Iterator[tuple[str, str]]:
     yield from text()
 
 
-# A wrapper is a list of parts: [name or names, optional, repeated, text or None for a slot,
+# A wrapper is a list of parts: [name or names, optional, repeated, mark of the text or None for a slot,
 # pages that agreed on the text, characters seen].
 Wrapper = list[list]
 
 
+def _mark(text: str) -> str:
+    """Stands for the whole of ``text`` in wrappers: a hash if it is long."""
+    return text if len(text) <= 200 else hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=16).hexdigest()
+
+
 def _fold(parts: Wrapper) -> Wrapper:
     """Turn parts that follow each other again and again into repeated groups."""
     for width in (1, 2, 3):
@@ -126,13 +132,13 @@ def wrapper(pages: Iterable[str | None]) -> Wrapper:
     """Align ``pages`` one after another."""
     found: Wrapper | None = None
     for page in pages:
-        own = _fold([[name, False, False, text[:200], 1, len(text)] for name, text in blocks(page)])
+        own = _fold([[name, False, False, _mark(text), 1, len(text)] for name, text in blocks(page)])
         found = own if found is None else align(found, own)
     return found or []
 
 
 def article_slots(parts: Wrapper) -> tuple[list[str], list[str]]:
-    """Names of the blocks that hold the article, and template texts to leave out.
+    """Names of the blocks that hold the article, and marks of the template texts to leave out.
 
     Slots in an article or main element if there are any outside asides; else all slots
     that are not asides, without the texts that all pages share.
@@ -151,7 +157,7 @@ def main_text(page: str | None, names: set[str], template: set[str]) -> str:
     # A page of a kind that the wrapper has no article for is read by its own structure.
     if not any(name in names for name, _ in found):
         names = {*article_slots([[n, False, False, None, 1, len(t)] for n, t in found])[0]}
-    return "\n\n".join(text for name, text in found if name in names and text[:200] not in template)
+    return "\n\n".join(text for name, text in found if name in names and _mark(text) not in template)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

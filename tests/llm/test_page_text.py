@@ -24,6 +24,13 @@ def test_article_without_an_article_element_is_told_from_the_template():
     assert [main_text(p, {*names}, {*template}) for p in pages] == [f"Story {i}" for i in range(4)]
 
 
+def test_long_texts_with_one_opening_are_not_template():
+    opening, terms = "The same opening words. " * 20, "Terms apply to all. " * 20
+    pages = [f"<body><h1>Title {i}</h1><pre>{opening}Body {i}</pre><div>{terms}</div>" for i in range(4)]
+    names, template = article_slots(wrapper(pages))
+    assert [main_text(p, {*names}, {*template}) for p in pages] == [f"Title {i}\n\n{opening}Body {i}" for i in range(4)]
+
+
 def test_pages_of_several_hosts(spark):
     rows = [(i, f"http://a.example/{i}", PAGE.format(i, "article", "article")) for i in range(9)]
     rows += [(20 + i, f"https://B.example:80/{i}", PAGE.format(i, "div class=text", "div")) for i in range(9)]
