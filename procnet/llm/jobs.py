@@ -11,12 +11,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from procnet.llm.collocations import collocations
 from procnet.llm.decontamination import contamination_report
 from procnet.llm.license_scan import license_report
 from procnet.llm.near_duplicates import near_duplicates
 from procnet.llm.neighbours import nearest_vectors
 from procnet.llm.packing import packing_report
 from procnet.llm.page_text import page_report
+from procnet.llm.piece_encoding import piece_report
 from procnet.llm.quality import quality_report
 from procnet.llm.repeated_text import repeat_report
 from procnet.llm.token_counts import token_counts
@@ -26,6 +28,8 @@ from procnet.session import scratch_path
 # Vocabulary and end-of-document id for packed sequences, and for token files.
 SEQUENCE_VOCABULARY, SEQUENCE_END = "word_bpe_49k.json", 2
 FILE_VOCABULARY, FILE_END = "byte_bpe_50k.json", 0
+# Model of the merge type for piece ids.
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -87,3 +91,13 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document the corpus holds before it."""
     return repeat_report(table(spark, folder, "documents"))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of each document and the text that they stand for, as counts and digests."""
+    return piece_report(table(spark, folder, "documents"), vocabulary_path(PIECE_MODEL))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words are most drawn to each other."""
+    return collocations(table(spark, folder, "documents"))
