@@ -8,7 +8,7 @@ many tasks instead of one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procnet.functions.text import company_root, partner_name_key
@@ -19,6 +19,7 @@ LINK_COLUMNS = ["src", "dst", "link_type"]
 
 
 DOOR_TAIL = 17
+MAX_DOOR_GAP = 2
 
 
 def same_address_links(suppliers: DataFrame, cell_rows: int = DEFAULT_CELL_ROWS,
@@ -35,37 +36,51 @@ def same_address_links(suppliers: DataFrame, cell_rows: int = DEFAULT_CELL_ROWS,
                         F.lit("SAME_ADDRESS").alias("link_type"))
 
 
-def near_address_links(suppliers: DataFrame, tax_ids: DataFrame, registry: DataFrame,
-                       max_gap: int = 2, cell_rows: int = DEFAULT_CELL_ROWS) -> DataFrame:
-    """Suppliers on the same street, city and state whose door numbers differ by at most
-    ``max_gap``. Doors that are not all digits (``S/N``, blanks) never link.
+def registered_doors(suppliers: DataFrame, tax_ids: DataFrame, registry: DataFrame) -> DataFrame:
+    """Suppliers with a numbered door on a known street: ``street``, ``municipio``, ``uf`` and
+    the door number as ``_head`` and ``_tail``.
 
-    The right side is copied to each door number within the gap, which turns the band into
-    an equi-join on (street, city, state, door). A door number of any length is read exactly:
-    its last ``DOOR_TAIL`` digits are a number, those before them a text.
+    A door number of any length is read exactly: its last ``DOOR_TAIL`` digits are a number,
+    those before them a text. Doors that are not all digits (``S/N``, blanks) are left out.
     """
     reg = registry_rows(registry)
     door_text = F.trim(F.col("numero"))
     digits = F.regexp_replace(door_text, "^0+(?=[0-9])", "")
-    located = (suppliers.select("supplier_id")
-               .join(tax_ids.where(F.length("tax_id") == 14).select("supplier_id", "tax_id"), "supplier_id")
-               .join(reg, "tax_id")
-               .where((F.col("street") != "") & (F.col("municipio") != "") & (F.col("uf") != "")
-                      & door_text.rlike("^[0-9]+$"))
-               .select("supplier_id", "street", "municipio", "uf",
-                       F.regexp_extract(digits, f"^(.*?)([0-9]{{1,{DOOR_TAIL}}})$", 1).alias("_head"),
-                       F.regexp_extract(digits, f"^(.*?)([0-9]{{1,{DOOR_TAIL}}})$", 2).cast("bigint").alias("_tail")))
+    return (suppliers.select("supplier_id")
+            .join(tax_ids.where(F.length("tax_id") == 14).select("supplier_id", "tax_id"), "supplier_id")
+            .join(reg, "tax_id")
+            .where((F.col("street") != "") & (F.col("municipio") != "") & (F.col("uf") != "")
+                   & door_text.rlike("^[0-9]+$"))
+            .select("supplier_id", "street", "municipio", "uf",
+                    F.regexp_extract(digits, f"^(.*?)([0-9]{{1,{DOOR_TAIL}}})$", 1).alias("_head"),
+                    F.regexp_extract(digits, f"^(.*?)([0-9]{{1,{DOOR_TAIL}}})$", 2).cast("bigint").alias("_tail")))
+
+
+def doors_away(gap: Column) -> tuple[Column, Column]:
+    """Head and tail of the door number ``gap`` away (head null where there is none)."""
+    # A gap that leaves the tail carries into the head, when that is short enough to count with.
+    moved = F.col("_tail") + gap
+    carry = F.when(moved < 0, -1).when(moved >= 10**DOOR_TAIL, 1).otherwise(0)
+    head = F.expr("try_cast(if(_head = '', '0', _head) as decimal(38,0))") + carry
+    return (F.when(carry == 0, F.col("_head")).when(head > 0, head.cast("string")).when(head == 0, ""),
+            moved - carry * 10**DOOR_TAIL)
+
+
+def near_address_links(suppliers: DataFrame, tax_ids: DataFrame, registry: DataFrame,
+                       max_gap: int = MAX_DOOR_GAP, cell_rows: int = DEFAULT_CELL_ROWS) -> DataFrame:
+    """Suppliers on the same street, city and state whose door numbers differ by at most
+    ``max_gap``.
+
+    The right side is copied to each door number within the gap, which turns the band into
+    an equi-join on (street, city, state, door).
+    """
+    located = registered_doors(suppliers, tax_ids, registry)
     keys = ["street", "municipio", "uf", "_head", "_tail"]
     left = located.select(*keys, F.col("supplier_id").alias("supplier_1"))
     near = located.select("street", "municipio", "uf", "_head", "_tail", F.col("supplier_id").alias("supplier_2"),
                           F.explode(F.sequence(F.lit(-max_gap), F.lit(max_gap))).alias("_gap"))
-    # A gap that leaves the tail carries into the head, when that is short enough to count with.
-    moved = F.col("_tail") + F.col("_gap")
-    carry = F.when(moved < 0, -1).when(moved >= 10**DOOR_TAIL, 1).otherwise(0)
-    head = F.expr("try_cast(if(_head = '', '0', _head) as decimal(38,0))") + carry
-    right = near.select("street", "municipio", "uf", "supplier_2", "_gap",
-                        F.when(carry == 0, F.col("_head")).when(head > 0, head.cast("string")).when(head == 0, "").alias("_head"),
-                        (moved - carry * 10**DOOR_TAIL).alias("_tail"))
+    head, tail = doors_away(F.col("_gap"))
+    right = near.select("street", "municipio", "uf", "supplier_2", "_gap", head.alias("_head"), tail.alias("_tail"))
     joined = grid_join(left, right, keys, "supplier_1", "supplier_2", cell_rows)
     return (joined.where(F.col("supplier_1") < F.col("supplier_2"))
             .select(F.col("supplier_1").alias("src"), F.col("supplier_2").alias("dst"),

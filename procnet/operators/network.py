@@ -7,10 +7,14 @@ lineage stays one round deep and a lost executor costs at most one round.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from procnet.operators.skew import DEFAULT_CELL_ROWS
 from procnet.session import checkpoint_root
+from procnet.sources.graph_store import stored
 
 
 def undirected(links: DataFrame) -> DataFrame:
@@ -21,68 +25,75 @@ def undirected(links: DataFrame) -> DataFrame:
             .distinct())
 
 
-def supplier_shortest_path(suppliers: DataFrame, links: DataFrame, pairs: DataFrame,
-                           max_hops: int | None = None) -> DataFrame:
+def _next_level(frontier: DataFrame, before: DataFrame, groups: DataFrame) -> DataFrame:
+    """The suppliers first reached from ``frontier``, through the groups of its suppliers.
+
+    Of several ways to a group the smallest path is carried on, so a group is opened once a
+    level, however many of its members are in the frontier. A large group is opened in parts.
+    What the frontier is linked to and has been reached already lies in the frontier itself or
+    in the level ``before`` it.
+    """
+    search = ["end", "side"]
+    opened = (frontier.join(groups.select(F.col("supplier_id").alias("node"), "group", "parts"), "node")
+              .groupBy(*search, "group").agg(F.min("path").alias("path"), F.first("parts").alias("parts")))
+    near = before.select(*search, "node").unionByName(frontier.select(*search, "node"))
+    inside = (opened.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+              .join(groups.select("group", "part", F.col("supplier_id").alias("node")), ["group", "part"])
+              .groupBy(*search, "node").agg(F.min("path").alias("path"))
+              .join(near, [*search, "node"], "left_anti"))
+    # Paths from sources grow at their end, paths to targets at their start.
+    node = F.array("node")
+    path = F.when(F.col("side") == "source", F.concat("path", node)).otherwise(F.concat(node, F.col("path")))
+    return stored(inside.withColumn("path", path), "search-level")
+
+
+def supplier_shortest_path(suppliers: DataFrame, sized: DataFrame, pairs: DataFrame,
+                           max_hops: int | None = None, cell_rows: int = DEFAULT_CELL_ROWS) -> DataFrame:
     """Shortest undirected chain of links for each (source_id, target_id) pair.
 
-    Breadth-first search from all sources at once. At each level a node keeps the smallest
-    path array among those reaching it (array order is element by element), which yields
-    the smallest shortest path overall. Sources stop expanding once all their targets are
-    found. No row when source equals target, an end is unknown, or no chain exists.
+    ``sized`` holds the memberships behind the links (see ``sized_groups``): each step goes
+    from a supplier to a group and on to its members, and no pair of members is built. All
+    sources and all targets are searched from at once, one step a round. A pair is done when
+    its two searches meet half-way, or when one of them has nowhere left to go. Of several
+    shortest chains the smallest wins, compared supplier by supplier. No row when source
+    equals target, an end is unknown, or no chain exists.
     """
     spark = suppliers.sparkSession
-    checkpoint_root(spark)
-    nodes = suppliers.select("supplier_id").distinct()
-    # Only pairs whose ends lie in one cluster of linked suppliers can be joined by a chain;
-    # the others are dropped before the search, which would otherwise walk their whole
-    # cluster before giving up.
-    members = (connected_components(links)
-               .join(nodes.withColumnRenamed("supplier_id", "node"), "node", "left_semi"))
-    wanted = (pairs.select("source_id", "target_id").distinct()
-              .where(F.col("source_id") != F.col("target_id"))
-              .join(members.select(F.col("node").alias("source_id"), F.col("component").alias("_c")),
-                    "source_id")
-              .join(members.select(F.col("node").alias("target_id"), F.col("component").alias("_c")),
-                    ["target_id", "_c"])
-              .select("source_id", "target_id")
-              .checkpoint())
-    adj = undirected(links).checkpoint()
-    frontier = (wanted.select("source_id").distinct()
-                .select("source_id", F.col("source_id").alias("node"),
-                        F.array(F.col("source_id")).alias("path_ids"))
-                .checkpoint())
-    # Nodes already reached, as the union of the stored frontiers (each written once).
-    visited = frontier.select("source_id", "node")
-    remaining = wanted
-    found = []
-    level = 0
-    while not remaining.isEmpty():
-        level += 1
-        if max_hops is not None and level > max_hops:
+    known = sized.join(suppliers.select("supplier_id"), "supplier_id", "left_semi")
+    groups = stored(known.select(
+        "supplier_id", F.concat_ws("\u0000", "link_type", "group_key").alias("group"),
+        F.ceil(F.col("members") / F.lit(cell_rows)).cast("int").alias("parts")).withColumn(
+        "part", F.pmod(F.xxhash64("supplier_id"), "parts").cast("int")), "search-groups")
+    pair = ["source_id", "target_id"]
+    remaining = stored(pairs.select(*pair).distinct().where(F.col("source_id") != F.col("target_id")), "search-pairs")
+
+    def ends(of: DataFrame) -> DataFrame:
+        return of.select(F.inline(F.array(*[F.struct(F.col(f"{side}_id").alias("end"), F.lit(side).alias("side"))
+                                            for side in ("source", "target")])))
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.where(F.col("side") == name).select(F.col("end").alias(f"{name}_id"), "node", F.col("path").alias(name))
+
+    level = stored(ends(remaining).distinct().withColumn("node", F.col("end")).withColumn("path", F.array("end")), "search-level")
+    before, found, hops = level.limit(0), [], 0
+    while max_hops is None or hops < max_hops:
+        hops += 2
+        frontier = level.join(ends(remaining), ["end", "side"], "left_semi")
+        before, level = level, _next_level(frontier, before, groups)
+        # A search meets those as deep as itself, and on chains of odd length those a step behind.
+        targets = side(before, "target").unionByName(side(level, "target"))
+        path = F.when(F.col("target").isNotNull(), F.concat("source", F.slice("target", 2, F.size("target"))))
+        alive = remaining.join(targets.select("target_id"), "target_id", "left_semi")
+        met = (alive.join(side(level, "source"), "source_id").join(targets, ["target_id", "node"], "left")
+               .groupBy(*pair).agg(F.min(F.when(path.isNotNull(), F.struct(F.size(path).alias("size"), path.alias("path")))).alias("_best"))
+               .select(*pair, F.col("_best.path").alias("path_ids")))
+        met = stored(met, "search-pairs")
+        found.append(met.where("path_ids is not null" if max_hops is None else f"size(path_ids) <= {max_hops + 1}"))
+        remaining = met.where("path_ids is null").select(*pair)
+        if remaining.isEmpty():
             break
-        active = frontier.join(remaining.select("source_id").distinct(), "source_id", "left_semi")
-        step = (active.join(adj, active["node"] == adj["u"])
-                .select("source_id", F.col("v").alias("node"),
-                        F.concat("path_ids", F.array(F.col("v"))).alias("path_ids"))
-                .join(visited, ["source_id", "node"], "left_anti"))
-        frontier = step.groupBy("source_id", "node").agg(F.min("path_ids").alias("path_ids")).checkpoint()
-        visited = visited.unionByName(frontier.select("source_id", "node"))
-        hit = (frontier.join(remaining.withColumnRenamed("target_id", "node"), ["source_id", "node"])
-               .select("source_id", F.col("node").alias("target_id"), "path_ids"))
-        found.append(hit)
-        remaining = remaining.join(hit.select("source_id", "target_id"),
-                                   ["source_id", "target_id"], "left_anti").checkpoint()
-        # One job answers both stop conditions: nothing left to find, or nowhere left to go.
-        flags = {r["what"] for r in frontier.select(F.lit("frontier").alias("what")).limit(1)
-                 .unionByName(remaining.select(F.lit("remaining").alias("what")).limit(1)).collect()}
-        if flags != {"frontier", "remaining"}:
-            break
-    if not found:
-        paths = spark.createDataFrame([], "source_id string, target_id string, path_ids array<string>")
-    else:
-        paths = found[0]
-        for more in found[1:]:
-            paths = paths.unionByName(more)
+    none = spark.createDataFrame([], "source_id string, target_id string, path_ids array<string>")
+    paths = reduce(DataFrame.unionByName, found, none)
     names = suppliers.select(F.col("supplier_id").alias("_id"), F.col("supplier_name").alias("_name"))
     steps = paths.select("source_id", "target_id", F.posexplode("path_ids").alias("_pos", "_id"))
     chains = (steps.join(names, "_id", "left")
@@ -94,16 +105,19 @@ def supplier_shortest_path(suppliers: DataFrame, links: DataFrame, pairs: DataFr
                     (F.size("path_ids") - 1).cast("bigint").alias("hops")))
 
 
-def shortest_path_edges(paths: DataFrame, links: DataFrame) -> DataFrame:
-    """One row per step of each path; ``rel`` is the smallest link type joining the step."""
+def shortest_path_edges(paths: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row per step of each path; ``rel`` is the smallest link type joining the step.
+
+    The link types are those of the groups that hold both ends of the step.
+    """
     n = F.size("path_ids") - 1
     steps = paths.select("source_id", "target_id", F.posexplode(F.arrays_zip(
         F.slice("path_ids", 1, n).alias("src"), F.slice("path_ids", 2, n).alias("dst"))).alias("_pos", "_s"))
     steps = steps.select("source_id", "target_id", (F.col("_pos") + 1).cast("int").alias("step"),
                          F.col("_s.src").alias("src"), F.col("_s.dst").alias("dst"))
-    kinds = (links.groupBy(F.least("src", "dst").alias("_lo"), F.greatest("src", "dst").alias("_hi"))
-             .agg(F.min("link_type").alias("rel")))
-    return (steps.join(kinds, (F.least("src", "dst") == F.col("_lo")) & (F.greatest("src", "dst") == F.col("_hi")), "left")
+    of = lambda end: groups.select(F.col("supplier_id").alias(end), "link_type", "group_key")
+    return (steps.join(of("src"), "src").join(of("dst"), ["dst", "link_type", "group_key"], "left_semi")
+            .groupBy("source_id", "target_id", "step", "src", "dst").agg(F.min("link_type").alias("rel"))
             .select("source_id", "target_id", "step", "src", "rel", "dst"))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from procnet.operators import addresses as addr_ops
 from procnet.operators import bids as bid_ops
 from procnet.operators import entities as ent
+from procnet.operators import link_groups as group_ops
 from procnet.operators import links as link_ops
 from procnet.operators import network as net
 from procnet.operators import pairs as pair_ops
@@ -136,6 +137,15 @@ class AuditContext:
         return self._memo("all_links", lambda: link_ops.all_supplier_links(
             self.same_address, self.near_address, self.corporate, self.shared_partner).checkpoint())
 
+    @property
+    def link_groups(self) -> DataFrame:
+        """What links suppliers, as stored group memberships: far fewer rows than the links."""
+        def make():
+            checkpoint_root(self.spark)
+            groups = group_ops.supplier_groups(self.suppliers, self.tax_ids, self.registry, self.partners)
+            return group_ops.sized_groups(groups.checkpoint()).checkpoint()
+        return self._memo("link_groups", make)
+
     @property
     def repeat_pairs(self) -> DataFrame:
         """Repeat-contract pairs, stored once for jobs that also derive split purchases."""
@@ -330,25 +340,25 @@ def linked_suppliers_shared_agency(spark: SparkSession, source: str) -> DataFram
 
 
 def linked_supplier_clusters(spark: SparkSession, source: str) -> DataFrame:
-    return net.linked_supplier_clusters(AuditContext(spark, source).all_links)
+    return net.linked_supplier_clusters(group_ops.star_links(AuditContext(spark, source).link_groups))
 
 
 def cluster_spend_by_agency(spark: SparkSession, source: str) -> DataFrame:
     ctx = AuditContext(spark, source)
-    clusters = net.linked_supplier_clusters(ctx.all_links).checkpoint()
+    clusters = net.linked_supplier_clusters(group_ops.star_links(ctx.link_groups)).checkpoint()
     return spend.cluster_spend_by_agency(ctx.contracts, clusters)
 
 
 def supplier_shortest_path(spark: SparkSession, source: str, pairs: DataFrame) -> DataFrame:
     """Shortest chains for caller-given (source_id, target_id) pairs."""
     ctx = AuditContext(spark, source)
-    return net.supplier_shortest_path(ctx.suppliers, ctx.all_links, pairs)
+    return net.supplier_shortest_path(ctx.suppliers, ctx.link_groups, pairs)
 
 
 def shortest_path_edges(spark: SparkSession, source: str, pairs: DataFrame) -> DataFrame:
     ctx = AuditContext(spark, source)
-    paths = net.supplier_shortest_path(ctx.suppliers, ctx.all_links, pairs)
-    return net.shortest_path_edges(paths, ctx.all_links)
+    paths = net.supplier_shortest_path(ctx.suppliers, ctx.link_groups, pairs)
+    return net.shortest_path_edges(paths, ctx.link_groups)
 
 
 def entity_network(spark: SparkSession, source: str, seeds: DataFrame, hops: int = 2) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from procnet.operators.entities import ProcurementGraph
+from procnet.session import scratch_path
 from procnet.sources import schemas
 
 TABLE_ORDER = ["agencies", "suppliers", "modalities", "contracts", "supplier_links"]
@@ -59,3 +60,13 @@ def write_report(df: DataFrame, path: str, name: str) -> DataFrame:
     target = f"{path.rstrip('/')}/{name}"
     df.write.mode("overwrite").parquet(target)
     return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh folder under the checkpoint root and read back.
+
+    Like a checkpoint, this keeps plans short and lets work go on after an executor is lost.
+    The planner also learns the size of the table from its files, and so joins small ones
+    without shuffling the other side.
+    """
+    return write_report(df, scratch_path(df.sparkSession, name), "part")
