@@ -10,7 +10,7 @@ buckets and joined on (agency, supplier, bucket). Busy buckets are spread by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from procnet.operators.skew import DEFAULT_CELL_ROWS, grid_join
@@ -130,14 +130,32 @@ def split_pairs(contracts: DataFrame, threshold: int = NO_BID_LIMIT, max_days: i
     return pairs
 
 
-def split_from_repeat(repeat: DataFrame, threshold: int = NO_BID_LIMIT) -> DataFrame:
-    """Split-purchase pairs taken from already computed repeat pairs (same window).
+def pair_totals(contracts: DataFrame, threshold: int = NO_BID_LIMIT, max_days: int = MAX_DAYS) -> DataFrame:
+    """How many pairs ``repeat_pairs`` and ``split_pairs`` have per agency and supplier.
 
-    A close pair of two small contracts is a close pair whose two values are small, so
-    filtering stored repeat pairs gives ``split_pairs`` without a second self-join.
+    Returns ``repeat_pairs``, ``split_pairs`` and ``split_value`` (the combined values of the
+    split pairs). No pair is built: contracts are summed per signing day, and each day's count
+    meets the sums of the ``max_days`` days before it in a sliding frame. A group has at most
+    one row per calendar day there, however many contracts it holds.
     """
-    limit = F.lit(threshold)
-    return repeat.where((F.col("value_1") < limit) & (F.col("value_2") < limit))
+    small = F.col("total_value") < F.lit(threshold)
+    daily = (contracts.where(F.col("signed_on").isNotNull())
+             .groupBy("agency_id", "supplier_id", F.unix_date("signed_on").alias("_day"))
+             .agg(F.count(F.lit(1)).alias("_all"), F.count_if(small).alias("_small"),
+                  F.coalesce(F.sum(F.when(small, F.col("total_value"))), F.lit(0)).cast("decimal(28,2)").alias("_value")))
+    frame = Window.partitionBy("agency_id", "supplier_id").orderBy("_day").rangeBetween(-max_days, -1)
+    earlier = {c: F.coalesce(F.sum(c).over(frame), F.lit(0)) for c in ("_all", "_small", "_value")}
+
+    def pairs(c: str) -> Column:
+        return F.shiftright(F.col(c) * (F.col(c) - 1), 1) + F.col(c) * earlier[c]
+
+    # A contract's value counts once for each of its partners.
+    value = F.col("_value") * (F.col("_small") - 1 + earlier["_small"]) + earlier["_value"] * F.col("_small")
+    return (daily.select("agency_id", "supplier_id", pairs("_all").alias("_r"), pairs("_small").alias("_s"),
+                         F.when(F.col("_small") > 0, value).otherwise(0).alias("_v"))
+            .groupBy("agency_id", "supplier_id")
+            .agg(F.sum("_r").alias("repeat_pairs"), F.sum("_s").alias("split_pairs"),
+                 F.sum("_v").cast("decimal(28,2)").alias("split_value")))
 
 
 REPEAT_COLUMNS = ["agency_name", "supplier_name", "contract_1", "signed_1", "contract_2",
@@ -224,8 +242,6 @@ def split_purchase_series(contracts: DataFrame, threshold: int = NO_BID_LIMIT,
     calendar day, so the ordered scan that finds run boundaries stays small even for a
     supplier that holds a large share of all contracts.
     """
-    from pyspark.sql import Window
-
     daily = (contracts.where((F.col("total_value") < F.lit(threshold)) & F.col("signed_on").isNotNull())
              .groupBy("agency_id", "supplier_id", "signed_on")
              .agg(F.count(F.lit(1)).alias("_n"), F.sum("total_value").alias("_v")))

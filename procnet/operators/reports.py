@@ -6,53 +6,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procnet.operators.combine import side_by_side
-from procnet.operators.links import link_agency_triples
+from procnet.operators.skew import grid_join
 
 
-def _count_by(df: DataFrame, key: str, name: str) -> DataFrame:
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
+def shared_agency_counts(suppliers: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Per supplier, ``shared_agency_links``: at each of its agencies, the other suppliers of the
+    same address that also contract with the agency.
+
+    They are counted per address and agency, so suppliers of one address are never paired.
+    """
+    held = contracts.select("supplier_id", "agency_id").distinct()
+    placed = suppliers.where(F.col("address").isNotNull()).select("supplier_id", "address").join(held, "supplier_id")
+    company = placed.groupBy("address", "agency_id").agg((F.count(F.lit(1)) - 1).alias("_others")).where(F.col("_others") > 0)
+    return (grid_join(placed, company, ["address", "agency_id"], "supplier_id", "_others")
+            .groupBy("supplier_id").agg(F.sum("_others").alias("shared_agency_links")))
 
 
-def risk_report(contracts: DataFrame, suppliers: DataFrame, links: DataFrame,
-                repeat_pairs: DataFrame, split_pairs: DataFrame) -> DataFrame:
-    """One row per supplier with its detector counts; zeros when nothing is found."""
+def risk_report(contracts: DataFrame, suppliers: DataFrame, pair_totals: DataFrame) -> DataFrame:
+    """One row per supplier with its detector counts; zeros when nothing is found.
+
+    ``pair_totals`` counts the contract pairs per agency and supplier.
+    """
     base = (contracts.groupBy("supplier_id")
             .agg(F.count_distinct("agency_id").alias("agency_count"),
                  F.sum("total_value").cast("decimal(28,2)").alias("total_value")))
-    triples = link_agency_triples(links, contracts)
-    shared = (triples.select(F.col("src").alias("supplier_id"), F.col("dst").alias("_other"), "agency_id")
-              .unionByName(triples.select(F.col("dst").alias("supplier_id"), F.col("src").alias("_other"), "agency_id"))
-              .distinct())
+    pairs = pair_totals.groupBy("supplier_id").agg(F.sum("repeat_pairs").alias("repeat_pairs"),
+                                                   F.sum("split_pairs").alias("split_pairs"))
     out = (suppliers.select("supplier_id", "supplier_name")
            .join(base, "supplier_id", "left")
-           .join(_count_by(shared, "supplier_id", "shared_agency_links"), "supplier_id", "left")
-           .join(_count_by(repeat_pairs, "supplier_id", "repeat_pairs"), "supplier_id", "left")
-           .join(_count_by(split_pairs, "supplier_id", "split_pairs"), "supplier_id", "left"))
-    zero = F.lit(0).cast("bigint")
-    return out.select(
-        "supplier_id", "supplier_name",
-        F.coalesce("agency_count", zero).alias("agency_count"),
-        F.coalesce("shared_agency_links", zero).alias("shared_agency_links"),
-        F.coalesce("repeat_pairs", zero).alias("repeat_pairs"),
-        F.coalesce("split_pairs", zero).alias("split_pairs"),
-        F.coalesce("total_value", F.lit(0).cast("decimal(28,2)")).alias("total_value"))
+           .join(shared_agency_counts(suppliers, contracts), "supplier_id", "left")
+           .join(pairs, "supplier_id", "left"))
+    counts = ["agency_count", "shared_agency_links", "repeat_pairs", "split_pairs"]
+    return out.select("supplier_id", "supplier_name", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts],
+                      F.coalesce("total_value", F.lit(0)).cast("decimal(28,2)").alias("total_value"))
 
 
-def agency_alert_summary(agencies: DataFrame, repeat_pairs: DataFrame, split_pairs: DataFrame) -> DataFrame:
+def agency_alert_summary(agencies: DataFrame, pair_totals: DataFrame) -> DataFrame:
     """Per agency: repeat and split pair counts, split money and suppliers involved."""
-    splits = (split_pairs.groupBy("agency_id")
-              .agg(F.count(F.lit(1)).alias("split_pairs"),
-                   F.sum("combined_value").cast("decimal(28,2)").alias("split_value"),
-                   F.count_distinct("supplier_id").alias("split_suppliers")))
-    zero = F.lit(0).cast("bigint")
-    return (agencies.select("agency_id")
-            .join(_count_by(repeat_pairs, "agency_id", "repeat_pairs"), "agency_id", "left")
-            .join(splits, "agency_id", "left")
-            .select("agency_id",
-                    F.coalesce("repeat_pairs", zero).alias("repeat_pairs"),
-                    F.coalesce("split_pairs", zero).alias("split_pairs"),
-                    F.coalesce("split_value", F.lit(0).cast("decimal(28,2)")).alias("split_value"),
-                    F.coalesce("split_suppliers", zero).alias("split_suppliers")))
+    totals = (pair_totals.groupBy("agency_id")
+              .agg(F.sum("repeat_pairs").alias("repeat_pairs"), F.sum("split_pairs").alias("split_pairs"),
+                   F.sum("split_value").alias("split_value"), F.count_if(F.col("split_pairs") > 0).alias("split_suppliers")))
+    kinds = {"repeat_pairs": "bigint", "split_pairs": "bigint", "split_value": "decimal(28,2)", "split_suppliers": "bigint"}
+    return (agencies.select("agency_id").join(totals, "agency_id", "left")
+            .select("agency_id", *[F.coalesce(c, F.lit(0)).cast(kind).alias(c) for c, kind in kinds.items()]))
 
 
 def load_summary(records: DataFrame, addresses: DataFrame, address_links: DataFrame) -> DataFrame:

@@ -146,14 +146,6 @@ class AuditContext:
             return group_ops.sized_groups(groups.checkpoint()).checkpoint()
         return self._memo("link_groups", make)
 
-    @property
-    def repeat_pairs(self) -> DataFrame:
-        """Repeat-contract pairs, stored once for jobs that also derive split purchases."""
-        def make():
-            checkpoint_root(self.spark)
-            return pair_ops.repeat_pairs(self.contracts).checkpoint()
-        return self._memo("repeat_pairs", make)
-
     @property
     def busiest_agency(self) -> DataFrame:
         return self._memo("busiest", lambda: spend.busiest_agency(self.contracts))
@@ -370,15 +362,12 @@ def entity_network(spark: SparkSession, source: str, seeds: DataFrame, hops: int
 
 def risk_report(spark: SparkSession, source: str) -> DataFrame:
     ctx = AuditContext(spark, source)
-    repeat = ctx.repeat_pairs
-    return reports.risk_report(ctx.contracts, ctx.suppliers, ctx.same_address,
-                               repeat, pair_ops.split_from_repeat(repeat))
+    return reports.risk_report(ctx.contracts, ctx.suppliers, pair_ops.pair_totals(ctx.contracts))
 
 
 def agency_alert_summary(spark: SparkSession, source: str) -> DataFrame:
     ctx = AuditContext(spark, source)
-    repeat = ctx.repeat_pairs
-    return reports.agency_alert_summary(ctx.agencies, repeat, pair_ops.split_from_repeat(repeat))
+    return reports.agency_alert_summary(ctx.agencies, pair_ops.pair_totals(ctx.contracts))
 
 
 def load_summary(spark: SparkSession, source: str) -> DataFrame:

@@ -138,6 +138,13 @@ def test_scale_conf_bounds():
     assert scale_conf(1000 * 256 * 2**20)["spark.sql.shuffle.partitions"] == "1000"
 
 
-def test_split_pairs_are_small_repeat_pairs(contracts):
-    assert pairs_of(pair_ops.split_from_repeat(pair_ops.repeat_pairs(contracts))) == \
-        pairs_of(pair_ops.split_pairs(contracts))
+def test_pair_totals_count_the_pairs(contracts):
+    both = ["agency_id", "supplier_id"]
+    repeat, split = (df.groupBy(*both).agg(F.count("*").alias("n"), F.sum("combined_value").alias("v"))
+                     for df in (pair_ops.repeat_pairs(contracts), pair_ops.split_pairs(contracts)))
+    want = {(r.agency_id, r.supplier_id): [r.n, 0, 0] for r in repeat.collect()}
+    for r in split.collect():
+        want[r.agency_id, r.supplier_id][1:] = r.n, r.v
+    got = {(r.agency_id, r.supplier_id): [r.repeat_pairs, r.split_pairs, r.split_value]
+           for r in pair_ops.pair_totals(contracts).where("repeat_pairs > 0").collect()}
+    assert got == want and want["A", "S"][:2] == [7, 4]
