@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,3 +53,15 @@ def _col(col: Column | str) -> Column:
 # A fact row is identified by its contract key and arrival instant: rows equal in both are
 # copies of one published version.
 VERSION_KEY = ["id_contrato_pncp", "atualizado_em"]
+
+
+def plain_text(col: Column | str) -> Column:
+    """Text in lower case without accents, equal for composed and decomposed spellings.
+
+    Spark SQL cannot take a letter and its accent apart, so this runs in Python, batch by batch.
+    """
+    def plain(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: "".join(c for c in unicodedata.normalize("NFD", t) if unicodedata.category(c)[0] != "M").lower(),
+                         na_action="ignore")
+
+    return F.pandas_udf(plain, "string")(_col(col))

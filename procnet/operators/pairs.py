@@ -32,7 +32,8 @@ def _stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def _bucket(max_days: int):
+def signing_bucket(max_days: int) -> Column:
+    """The period of ``max_days + 1`` days that a contract was signed in."""
     return F.floor(F.unix_date(F.col("signed_on")) / F.lit(max_days + 1)).cast("bigint")
 
 
@@ -44,7 +45,7 @@ def close_pairs(contracts: DataFrame, group_keys: list[str], max_days: int = MAX
     (numbers), ``signed_1``/``_2``, ``value_1``/``_2``, ``days_apart`` (absolute whole days)
     and ``combined_value``. Contracts with a null signing date never pair.
     """
-    dated = _stored(contracts.where(F.col("signed_on").isNotNull()).withColumn("_bucket", _bucket(max_days)))
+    dated = _stored(contracts.where(F.col("signed_on").isNotNull()).withColumn("_bucket", signing_bucket(max_days)))
     keys = group_keys + ["_bucket"]
 
     def side(n: int, shift: bool) -> DataFrame:
@@ -76,7 +77,7 @@ def close_pairs_with_new(new: DataFrame, old: DataFrame, group_keys: list[str],
     found twice.
     """
     def tagged(df: DataFrame, is_old: bool) -> DataFrame:
-        return (df.where(F.col("signed_on").isNotNull()).withColumn("_bucket", _bucket(max_days))
+        return (df.where(F.col("signed_on").isNotNull()).withColumn("_bucket", signing_bucket(max_days))
                 .withColumn("_old", F.lit(is_old)))
 
     a = tagged(new, False)
@@ -205,7 +206,7 @@ def linked_split_purchases(contracts: DataFrame, links: DataFrame,
     neighbouring date buckets.
     """
     small = _stored(contracts.where((F.col("total_value") < F.lit(threshold)) & F.col("signed_on").isNotNull())
-                    .withColumn("_bucket", _bucket(max_days)))
+                    .withColumn("_bucket", signing_bucket(max_days)))
     pair_links = links.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
     directed = (pair_links.select(F.col("src").alias("supplier_1"), F.col("dst").alias("supplier_2"))
                 .unionByName(pair_links.select(F.col("dst").alias("supplier_1"),

@@ -17,6 +17,7 @@ from procnet.operators import entities as ent
 from procnet.operators import link_groups as group_ops
 from procnet.operators import links as link_ops
 from procnet.operators import network as net
+from procnet.operators import objects
 from procnet.operators import pairs as pair_ops
 from procnet.operators import records as rec
 from procnet.operators import reports
@@ -272,6 +273,13 @@ def linked_split_purchases(spark: SparkSession, source: str) -> DataFrame:
     return pair_ops.linked_split_purchases(ctx.contracts, ctx.all_links)
 
 
+def similar_object_purchases(spark: SparkSession, source: str) -> DataFrame:
+    """Small contracts of one agency for nearly the same thing within 30 days."""
+    records = rec.resolve_records(AuditContext(spark, source).star)
+    columns = ["contract_id", "agency_id", "supplier_id", "total_value", "signed_on", "description"]
+    return objects.similar_object_purchases(ent.graph_contracts(records, columns))
+
+
 def spend_by_agency_supplier(spark: SparkSession, source: str) -> DataFrame:
     return spend.spend_by_agency_supplier(AuditContext(spark, source).contracts)
 

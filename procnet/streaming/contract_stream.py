@@ -6,10 +6,13 @@ Fact rows are read as a stream (in arrival order) and each micro-batch is handle
 1. rows whose agency, supplier key (exact text) or method do not resolve in the dimensions
    go to a quarantine table with the failing references;
 2. of the accepted rows, the earliest arrival of each contract key that no earlier batch
-   holds is appended to the contracts table; later versions change nothing;
+   holds is appended to the contracts table; later versions change nothing. The table is
+   partitioned by the year in the contract key, and a batch looks its keys up only in the
+   years that they name;
 3. the new contracts are paired with each other and with every stored contract signed
-   within the window (no watermark, so a late contract still pairs with all earlier
-   ones), and the repeat-contract and split-purchase pairs they add are appended;
+   within the window of one of them (no watermark, so a late contract still pairs with all
+   earlier ones), and the repeat-contract and split-purchase pairs they add are appended.
+   Files are sorted by signing date, so those of other months are skipped;
 4. per-agency count and spend deltas are appended.
 
 Every output of batch ``N`` is written to its own ``batch_id=N`` folder in overwrite mode,
@@ -20,9 +23,11 @@ not depend on where the micro-batch boundaries fall.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,7 +51,7 @@ STREAM_CONTRACT = T.StructType([
     T.StructField("supplier_id", T.StringType()), T.StructField("modality_id", T.IntegerType()),
     T.StructField("contract_number", T.StringType()), T.StructField("total_value", schemas.MONEY),
     T.StructField("signed_on", T.DateType()), T.StructField("arrived_at", T.TimestampType()),
-    T.StructField("batch_id", T.LongType()),
+    T.StructField("batch_id", T.LongType()), T.StructField("key_year", T.StringType()),
 ])
 
 
@@ -66,8 +71,37 @@ def read_fact_stream(spark: SparkSession, source_dir: str, files_per_batch: int
             .parquet(source_dir))
 
 
-def _write(df: DataFrame, store: StreamStore, name: str, batch_id: int) -> None:
-    df.drop("batch_id").write.mode("overwrite").parquet(f"{store.path(name)}/batch_id={batch_id}")
+def _write(df: DataFrame, store: StreamStore, name: str, batch_id: int, *partitions: str) -> None:
+    (df.drop("batch_id").write.mode("overwrite").partitionBy(*partitions)
+     .parquet(f"{store.path(name)}/batch_id={batch_id}"))
+
+
+def key_year(contract_id: str) -> Column:
+    """The year that a contract key ends with (``.../2025``), or ``none``."""
+    year = F.regexp_extract(contract_id, "/([0-9]{4})$", 1)
+    return F.when(year != "", year).otherwise("none")
+
+
+def keys_in_years(stored: DataFrame, contracts: DataFrame) -> DataFrame:
+    """The stored contract keys of the years that the keys of ``contracts`` name."""
+    years = [r["_y"] for r in contracts.select(key_year("contract_id").alias("_y")).distinct().collect()]
+    return stored.where(F.col("key_year").isin(years)).select("contract_id")
+
+
+def signed_near(contracts: DataFrame, max_days: int) -> Column | None:
+    """A filter for contracts signed at most ``max_days`` from a month in which one of
+    ``contracts`` was, as date ranges; null when none of them has a signing date."""
+    months = sorted(r["_m"] for r in contracts.where(F.col("signed_on").isNotNull())
+                    .select(F.trunc("signed_on", "month").alias("_m")).distinct().collect())
+    spans: list[list[dt.date]] = []
+    for month in months:
+        first = month - dt.timedelta(days=max_days)
+        last = month + dt.timedelta(days=30 + max_days)
+        if spans and first <= spans[-1][1]:
+            spans[-1][1] = last
+        else:
+            spans.append([first, last])
+    return reduce(lambda a, b: a | b, [F.col("signed_on").between(F.lit(a), F.lit(b)) for a, b in spans]) if spans else None
 
 
 class ContractStreamBatch:
@@ -133,9 +167,10 @@ class ContractStreamBatch:
                                F.col("arrived_at")).alias("_r"))
                  .select("contract_id", "_r.*"))
         prior = read_or_empty(spark, self.store.path("contracts"), STREAM_CONTRACT).where(F.col("batch_id") < batch_id)
-        new = (first.join(prior.select("contract_id"), "contract_id", "left_anti")
-               .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        _write(new.select(*STREAM_CONTRACT.fieldNames()), self.store, "contracts", batch_id)
+        new = (first.join(keys_in_years(prior, rows.select(F.col("id_contrato_pncp").alias("contract_id"))), "contract_id", "left_anti")
+               .withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn("key_year", key_year("contract_id")))
+        _write(new.select(*STREAM_CONTRACT.fieldNames()).sortWithinPartitions("key_year", "signed_on"),
+               self.store, "contracts", batch_id, "key_year")
         new = spark.read.schema(STREAM_CONTRACT).parquet(f"{self.store.path('contracts')}/batch_id={batch_id}")
         if "agency_spend" in self.outputs:
             delta = new.groupBy("agency_id").agg(F.count(F.lit(1)).alias("contract_count"),
@@ -145,12 +180,8 @@ class ContractStreamBatch:
         want_split = "split_alerts" in self.outputs
         if not (want_repeat or want_split):
             return
-        window = new.agg(F.min("signed_on").alias("lo"), F.max("signed_on").alias("hi")).first()
-        if window["lo"] is None:
-            old = prior.limit(0)
-        else:
-            old = prior.where(F.col("signed_on").between(F.date_sub(F.lit(window["lo"]), self.max_days),
-                                                        F.date_add(F.lit(window["hi"]), self.max_days)))
+        near = signed_near(new, self.max_days)
+        old = prior.limit(0) if near is None else prior.where(near)
         agencies, suppliers = self.names()
 
         def named(pairs: DataFrame, columns: list[str]) -> DataFrame:
