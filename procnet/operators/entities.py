@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procnet.operators.combine import side_by_side
+from procnet.session import checkpoint_root
 from procnet.sources import schemas
 
 CONTRACT_COLUMNS = [f.name for f in schemas.CONTRACTS.fields]
@@ -173,6 +174,26 @@ def insert_entities(existing: DataFrame, rows: DataFrame, key: str) -> DataFrame
     return existing.unionByName(rows.select(*existing.columns))
 
 
+def first_of_each(rows: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``: the smallest, column by column."""
+    others = [c for c in rows.columns if c != key]
+    return rows.groupBy(key).agg(F.min(F.struct(*others)).alias("_row")).select(key, "_row.*").select(*rows.columns)
+
+
+def insert_outcomes(existing: DataFrame, rows: DataFrame, entity: str, key: str) -> DataFrame:
+    """What a plain insert of ``rows`` does with each of them: (entity, key, outcome).
+
+    A key that ``existing`` holds makes a ``duplicate``; of the rows that share another key one
+    is ``inserted`` and the rest are duplicates.
+    """
+    checkpoint_root(rows.sparkSession)
+    numbered = rows.select(key, F.monotonically_increasing_id().alias("_row")).checkpoint()
+    winners = (numbered.groupBy(key).agg(F.min("_row").alias("_row")).join(existing.select(key), key, "left_anti")
+               .select("_row", F.lit("inserted").alias("outcome")))
+    return numbered.join(winners, "_row", "left").select(
+        F.lit(entity).alias("entity"), F.col(key).cast("string").alias("key"), F.coalesce("outcome", F.lit("duplicate")).alias("outcome"))
+
+
 def contract_insert_rejects(graph: ProcurementGraph, batch: DataFrame) -> DataFrame:
     """Rows of a contract batch that a plain insert into ``graph`` refuses, with the reason.
 

@@ -6,7 +6,9 @@ joined to their names, with amounts coerced. The graph entities are built from r
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from procnet.functions.text import VERSION_KEY, digits_only, strip_ws
@@ -199,3 +201,41 @@ def tax_id_spelling_variants(fact: DataFrame, suppliers_dim: DataFrame) -> DataF
                  F.sum(F.coalesce("in_dim", F.lit(0))).cast("bigint").alias("dimension_spellings"),
                  F.sum(F.coalesce("fact_rows", F.lit(0))).cast("bigint").alias("fact_rows"))
             .where(F.size("spellings") >= 2))
+
+
+def one_supplier_per_tax_id(star: Star) -> Star:
+    """``star`` with supplier ids reduced to their digits, in the fact and in the dimension.
+
+    Spellings of one tax id become one supplier, named as its first spelling in byte order is,
+    and fact rows resolve whichever spelling they use. An id without digits stays as written.
+    """
+    digits = digits_only("cnpj_contratada")
+    identity = F.when(digits != "", digits).otherwise(F.col("cnpj_contratada"))
+    named = [c for c in star.suppliers.columns if c != "cnpj_contratada"]
+    first = F.min_by(F.struct(*named), F.col("cnpj_contratada")).alias("_first")
+    suppliers = star.suppliers.groupBy(identity.alias("_id")).agg(first).select(F.col("_id").alias("cnpj_contratada"), "_first.*")
+    return replace(star, fact=star.fact.withColumn("cnpj_contratada", identity), suppliers=suppliers)
+
+
+def contract_version_history(fact: DataFrame) -> DataFrame:
+    """Every published version of each contract, how long it held and what it changed.
+
+    Copies of a row are one version; versions whose references do not resolve count too. The
+    newest version of a contract has no ``replaced_at``. Changes are against the version
+    before: of the total (nulls read as 0), of the end date, and of the supplier's tax id.
+    """
+    columns = ["valor_global", "data_vigencia_fim", "cnpj_contratada"]
+    # Copies are merged on each task before anything is shuffled.
+    versions = fact.groupBy(*VERSION_KEY).agg(F.first(F.struct(*columns)).alias("_v")).select(*VERSION_KEY, "_v.*")
+    order = Window.partitionBy("id_contrato_pncp").orderBy("atualizado_em")
+    before = {c: F.lag(c).over(order) for c in columns}
+    number = F.row_number().over(order)
+    zero = F.lit(0).cast("decimal(18,2)")
+    changed = F.coalesce(digits_only("cnpj_contratada"), F.lit("")) != F.coalesce(digits_only(before["cnpj_contratada"]), F.lit(""))
+    return versions.select(
+        F.col("id_contrato_pncp").alias("contract_id"), number.cast("int").alias("version"),
+        F.col("atualizado_em").alias("arrived_at"), F.lead("atualizado_em").over(order).alias("replaced_at"),
+        F.col("valor_global").alias("total_value"),
+        F.when(number > 1, F.coalesce("valor_global", zero) - F.coalesce(before["valor_global"], zero)).cast("decimal(28,2)").alias("value_change"),
+        F.datediff("data_vigencia_fim", before["data_vigencia_fim"]).cast("bigint").alias("days_extended"),
+        ((number > 1) & changed).alias("supplier_changed"))

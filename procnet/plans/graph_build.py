@@ -9,16 +9,18 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from procnet.functions.text import utc_month
+from procnet.functions.text import digits_only, party_type, strip_ws, utc_month
 from procnet.operators import addresses as addr_ops
 from procnet.operators import entities as ent
+from procnet.operators.combine import side_by_side
 from procnet.operators.links import same_address_links
-from procnet.operators.records import key_violations, resolve_records
+from procnet.operators.records import key_violations, one_supplier_per_tax_id, resolve_records
 from procnet.operators.reports import load_summary
 from procnet.operators.spend import top_multi_agency_suppliers
 from procnet.session import checkpoint_root
@@ -98,6 +100,63 @@ def loaded_contracts_view(graph: ent.ProcurementGraph) -> DataFrame:
                     "party_type", "address", "modality_id", "total_value", "signed_on"))
 
 
+def load_graph_by_tax_id(star: Star, registry: DataFrame, path: str) -> DataFrame:
+    """Load the graph with one supplier per tax id, whatever the spelling of its key.
+
+    Returns one row per contract. ``recovered`` marks those that a load by exact key drops,
+    because no version of them is spelled as its supplier is. Their number is written beside
+    the graph with the other load counts, as the table ``recovery_summary``.
+    """
+    merged = one_supplier_per_tax_id(star)
+    build = build_graph(merged, registry=registry)
+    load = load_graph(merged, build, path)
+    names = ent.first_in_load_order(build.records, "contract_id", ["supplier_name"])
+    exact = resolve_records(star).select("contract_id", F.lit(False).alias("_exact")).distinct()
+    loaded = (load.graph.contracts.join(names, "contract_id")
+              .join(load.graph.suppliers.select("supplier_id", "party_type", "address"), "supplier_id")
+              .join(exact, "contract_id", "left").withColumn("recovered", F.col("_exact").isNull())
+              .select("contract_id", "agency_id", "supplier_id", "supplier_name", "party_type", "address",
+                      "modality_id", "total_value", "signed_on", "recovered"))
+    loaded = graph_store.write_report(loaded, path, "loaded_contracts")
+    graph_store.write_report(side_by_side(load.summary, loaded.agg(F.count_if("recovered").alias("recovered_contracts"))),
+                             path, "recovery_summary")
+    return loaded
+
+
+def insert_delivery(star: Star, existing: ent.ProcurementGraph, later: DataFrame, path: str,
+                    strict: bool = False) -> DataFrame:
+    """Insert all agencies, suppliers and methods of ``star`` into ``existing``, then ``later`` contracts.
+
+    Returns the outcome of each delivered row. Entities already there keep their values. The
+    records ``later`` add the contracts that the graph lacks, the first in load order of each,
+    and their edges. The graph, its ``edges`` and the ``insert_outcomes`` are written to
+    ``path``. With ``strict`` any duplicate is an error and nothing is written.
+    """
+    delivered = {
+        "agencies": ("agency", "agency_id", star.agencies.select(
+            F.col("orgao_entidade_id").alias("agency_id"), F.col("nome_orgao").alias("agency_name"),
+            F.col("codigo_unidade").alias("unit_code"), F.col("nome_unidade").alias("unit_name"))),
+        "suppliers": ("supplier", "supplier_id", star.suppliers.select(
+            strip_ws("cnpj_contratada").alias("supplier_id"), F.col("nome_contratada").alias("supplier_name"),
+            party_type(digits_only("cnpj_contratada")).alias("party_type"), F.lit(None).cast("string").alias("address"))),
+        "modalities": ("modality", "modality_id", star.modalities.select(
+            F.col("id_modalidade").alias("modality_id"), F.col("nome_modalidade").alias("modality_name"))),
+    }
+    tables = existing.tables()
+    outcomes = reduce(DataFrame.unionByName, [ent.insert_outcomes(tables[name], rows, entity, key)
+                                              for name, (entity, key, rows) in delivered.items()])
+    if strict:
+        ent.require_unique(outcomes.where("outcome = 'duplicate'").groupBy("entity", "key").agg(F.count("*").alias("copies")))
+    grown = existing.with_tables(**{
+        name: tables[name].unionByName(ent.insert_absent(tables[name], ent.first_of_each(rows, key), key).select(*tables[name].columns))
+        for name, (_, key, rows) in delivered.items()})
+    added = ent.insert_absent(existing.contracts, ent.graph_contracts(later), "contract_id").select(*existing.contracts.columns)
+    grown = grown.with_tables(contracts=existing.contracts.unionByName(added))
+    graph_store.write_graph(grown, path)
+    graph_store.write_report(ent.merge_edges(ent.contract_edges(existing.contracts), ent.contract_edges(added)), path, "edges")
+    return graph_store.write_report(outcomes, path, "insert_outcomes")
+
+
 def sample_records(star: Star, records: DataFrame, k: int = 80, n: int = 200) -> DataFrame:
     """The ``n`` highest-value records of the ``k`` top multi-agency supplier keys.
 

@@ -29,6 +29,7 @@ from procnet.sources.tables import read_bids, read_partners, read_registry, read
 from procnet.streaming import contract_stream
 
 ARRIVAL_CUTOFF = "2026-01-01 00:00:00+00:00"
+DELIVERY_CUTOFF = "2023-02-01 00:00:00+00:00"
 
 
 class AuditContext:
@@ -170,6 +171,11 @@ def contract_version_conflicts(spark: SparkSession, source: str) -> DataFrame:
     return rec.contract_version_conflicts(AuditContext(spark, source).star.fact)
 
 
+def contract_version_history(spark: SparkSession, source: str) -> DataFrame:
+    """What each later version of a contract changed, with the time for which each held."""
+    return rec.contract_version_history(AuditContext(spark, source).star.fact)
+
+
 def key_violations(spark: SparkSession, source: str) -> DataFrame:
     return rec.key_violations(AuditContext(spark, source).star)
 
@@ -422,6 +428,23 @@ def build_graph_responses(spark: SparkSession, source: str, output: str | None =
     return graph_build.loaded_contracts_view(load.graph)
 
 
+def build_graph_by_tax_id(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Load the whole extract, in either column layout, with one supplier per tax id."""
+    star = read_star(spark, source, "registry")
+    return graph_build.load_graph_by_tax_id(star, read_registry(spark, source), output or scratch_path(spark, "graph-by-tax-id"))
+
+
+def insert_graph_entities(spark: SparkSession, source: str, cutoff: str = DELIVERY_CUTOFF, output: str | None = None,
+                          strict: bool = False) -> DataFrame:
+    """Insert the dimension tables into the graph of the records that arrived before ``cutoff``,
+    then the contracts that arrived later; returns the outcome of each dimension row."""
+    star = AuditContext(spark, source).star
+    records = rec.resolve_records(star)
+    late = F.col("arrived_at") >= F.lit(cutoff).cast("timestamp")
+    existing = graph_build.build_graph(star, records=records.where(~late)).graph
+    return graph_build.insert_delivery(star, existing, records.where(late), output or scratch_path(spark, "delivery"), strict)
+
+
 def graph_snapshot_roundtrip(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     ctx = AuditContext(spark, source)
     path = output or scratch_path(spark, "graph")

@@ -1,8 +1,10 @@
 """Loads are repeatable: a second run over the same input changes nothing."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from procnet.plans import jobs
+from procnet.operators.entities import KeyViolationError
+from procnet.plans import graph_build, jobs
 from procnet.sources import graph_store
 from tests.conftest import data_root
 from tests.frames import rows_of_spark
@@ -35,3 +37,44 @@ def test_graph_write_overwrites_and_reads_back(spark, tmp_path):
         conformed = graph_store.conform(table, name)
         assert stored.schema.simpleString() == conformed.schema.simpleString()
         assert rows_of_spark(stored, stored.columns) == rows_of_spark(conformed, conformed.columns)
+
+
+def test_delivering_entities_again_inserts_nothing(spark, tmp_path):
+    source = f"{data_root()}/odd"
+    path = str(tmp_path / "grown")
+    outcomes = jobs.insert_graph_entities(spark, source, output=path)
+    assert {r.outcome for r in outcomes.collect()} == {"inserted", "duplicate"}
+    grown = graph_store.read_graph(spark, path)
+    star = jobs.AuditContext(spark, source).star
+    records = jobs.rec.resolve_records(star)
+    # All contracts are there, each with its three edges once.
+    assert grown.contracts.count() == records.select("contract_id").distinct().count()
+    edges = spark.read.parquet(f"{path}/edges")
+    assert edges.count() == edges.distinct().count() == 3 * grown.contracts.count()
+    again = graph_build.insert_delivery(star, grown, records, str(tmp_path / "again"))
+    assert again.where("outcome = 'inserted'").count() == 0
+    for name, table in graph_store.read_graph(spark, str(tmp_path / "again")).tables().items():
+        assert rows_of_spark(table, table.columns) == rows_of_spark(grown.tables()[name], table.columns), name
+
+
+def test_strict_delivery_writes_nothing(spark, tmp_path):
+    path = tmp_path / "refused"
+    with pytest.raises(KeyViolationError):
+        jobs.insert_graph_entities(spark, f"{data_root()}/odd", output=str(path), strict=True)
+    assert not path.exists()
+
+
+def test_both_column_layouts_load_alike(spark, tmp_path):
+    source = f"{data_root()}/odd"
+    for name in ("fato_contratos", "dim_fornecedores", "estabelecimento", "dim_orgaos", "dim_modalidades"):
+        table = spark.read.parquet(f"{source}/{name}.parquet")
+        renamed = table.withColumnsRenamed({"nome_orgao": "orgao_entidade_nome", "nome_modalidade": "modalidade_nome"})
+        renamed.write.parquet(str(tmp_path / f"{name}.parquet"))
+    path = str(tmp_path / "graph")
+    first = jobs.build_graph_by_tax_id(spark, source, path)
+    second = jobs.build_graph_by_tax_id(spark, str(tmp_path))
+    assert rows_of_spark(first, first.columns) == rows_of_spark(second, first.columns)
+    # Contracts that only another spelling of their supplier's id resolves are back.
+    exact = jobs.graph_contracts(spark, source)
+    recovered = spark.read.parquet(f"{path}/recovery_summary").first().recovered_contracts
+    assert recovered == first.count() - exact.count() > 0
