@@ -45,6 +45,9 @@ _WORDS_APART = 1 << (_PLACE_BITS - _SIZE_BITS)
 # A set of fingerprints is a table with one bit for every value of their first bits.
 _SET_BITS = 27
 
+# Bytes of text that are fingerprinted together; each takes some 100 bytes of memory.
+_TEXT_BYTES = 1 << 20
+
 _ROWS = "key bigint, check bigint, count bigint, place bigint"
 
 
@@ -131,7 +134,7 @@ def _member_table(groups: DataFrame) -> np.ndarray:
 
 def _texts(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[tuple[pa.RecordBatch, PhraseText]]:
     for batch in batches:
-        for first, stop, data, bounds in chunks(large_text(batch.column("text"))):
+        for first, stop, data, bounds in chunks(large_text(batch.column("text")), _TEXT_BYTES):
             part = batch.slice(first, stop - first)
             seeds = part.column("seed").to_numpy().view(np.uint64)
             yield part, PhraseText(data, bounds, seeds, bits)
