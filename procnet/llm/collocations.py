@@ -46,7 +46,10 @@ _WORDS_APART = 1 << (_PLACE_BITS - _SIZE_BITS)
 _SET_BITS = 27
 
 # Bytes of text that are fingerprinted together; each takes some 100 bytes of memory.
-_TEXT_BYTES = 1 << 20
+_TEXT_BYTES = 1 << 18
+
+# Parts of a language that are ranked on their own first.
+_RANK_PARTS = 8
 
 _ROWS = "key bigint, check bigint, count bigint, place bigint"
 
@@ -283,8 +286,10 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LON
              .select("lang", "count", F.explode(F.transform(F.sequence(F.lit(1), F.size("words") - F.col("part") + 1),
                                                             lambda i: F.array_join(F.slice("words", i, F.col("part")), " "))).alias("phrase"))
              .groupBy("lang", "phrase").agg(F.max("count").alias("longer")))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    left = (best.join(inner, ["lang", "phrase"], "left").where(f"longer is null or 100 * longer < {covered} * a")
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= keep))
+    left = best.join(inner, ["lang", "phrase"], "left").where(f"longer is null or 100 * longer < {covered} * a")
+    # Most phrases may be of one language, so parts of it are ranked before all that is left.
+    for by in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(_RANK_PARTS))], ["lang"]):
+        order = Window.partitionBy(*by).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        left = left.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= keep)
     words = phrases.where("size = 0").select("lang", F.col("count").alias("n"))
     return left.join(F.broadcast(words), "lang").select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
