@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from procnet.sources import schemas
 
@@ -37,9 +38,15 @@ def registry_address(street_type: Column, street_name: Column, number: Column,
 
 
 def response_fields(body: Column) -> Column:
-    """Parse a response body; malformed, empty or non-object bodies give all-null fields."""
-    whole = F.when(body.rlike(r"(?s)^\s*\{.*\}\s*$"), body)
-    return F.from_json(whole, schemas.RESPONSE_ADDRESS, {"allowSingleQuotes": "false"})
+    """Parse a response body; malformed, empty or non-object bodies give all-null fields.
+
+    The parser stops at the end of the first object, so the body is read as an array, in
+    which a second object shows.
+    """
+    whole = F.when(body.rlike(r"(?s)^\s*\{.*\}\s*$"), F.concat(F.lit('{"found":['), body, F.lit("]}")))
+    schema = T.StructType([T.StructField("found", T.ArrayType(schemas.RESPONSE_ADDRESS))])
+    found = F.from_json(whole, schema, {"allowSingleQuotes": "false"})["found"]
+    return F.when(F.size(found) == 1, found[0])
 
 
 def response_address(parsed: Column) -> Column:

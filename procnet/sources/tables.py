@@ -11,7 +11,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from procnet.sources import schemas
 
@@ -116,7 +115,3 @@ def read_partners(spark: SparkSession, source: str | JdbcSource) -> DataFrame:
 
 def read_bids(spark: SparkSession, source: str | JdbcSource) -> DataFrame:
     return read_table(spark, source, "bids")
-
-
-def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

@@ -93,7 +93,8 @@ def test_tax_id_digits_and_party_type(spark, raw, digits, kind):
 
 
 def test_response_address_rules(spark):
-    # Made-up lookup bodies: a full one, one with JSON nulls, an empty object and HTML.
+    # Made-up lookup bodies: a full one, one with JSON nulls, an empty object, HTML and
+    # two objects in a row.
     bodies = [
         '{"descricao_tipo_de_logradouro": "RUA", "logradouro": "A", "numero": "1", '
         '"bairro": "B", "municipio": "C", "uf": "D"}',
@@ -101,10 +102,12 @@ def test_response_address_rules(spark):
         '"bairro": null, "municipio": "Cidade", "uf": "UF"}',
         "{}",
         "<html>erro</html>",
+        '{"logradouro": "Rua Longa", "municipio": "Cidade"} {"logradouro": "Outra Rua"}',
+        '{"logradouro": "Rua Longa", "municipio": "Cidade"}, {"logradouro": "Outra Rua"}',
     ]
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
     got = [r["a"] for r in df.select(addr.response_address(addr.response_fields(F.col("body"))).alias("a")).collect()]
-    assert got == ["RUA A, 1 - B, C/D", "Rua Longa,  - , Cidade/UF", None, None]
+    assert got == ["RUA A, 1 - B, C/D", "Rua Longa,  - , Cidade/UF", None, None, None, None]
 
 
 def test_registry_address_city_only_and_empty(spark):
