@@ -204,10 +204,11 @@ def contract_edges(spark: SparkSession, source: str) -> DataFrame:
 
 
 def graph_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Agencies, suppliers and contracts of the graph; addresses and links are not built for it."""
     ctx = AuditContext(spark, source)
-    g = ent.ProcurementGraph(ctx.agencies, ctx.suppliers, ctx.graph.modalities, ctx.contracts,
-                             ctx.graph.supplier_links)
-    return ent.graph_counts(g)
+    modalities = ent.graph_modalities(rec.resolve_records(ctx.star), ctx.star.modalities)
+    no_links = spark.createDataFrame([], schemas.GRAPH_SCHEMAS["supplier_links"])
+    return ent.graph_counts(ent.ProcurementGraph(ctx.agencies, ctx.supplier_names, modalities, ctx.contracts, no_links))
 
 
 def supplier_tax_ids(spark: SparkSession, source: str) -> DataFrame:
