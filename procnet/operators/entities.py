@@ -38,20 +38,23 @@ class ProcurementGraph:
         return replace(self, **tables)
 
 
-def load_order_key() -> Column:
-    """Sort key whose minimum is the first record in load order."""
-    return F.struct(F.col("raw_total").isNotNull(), -F.col("raw_total"), F.col("arrived_at"),
-                    F.col("contract_id"))
+def load_order_key(batch: str | None = None) -> Column:
+    """Sort key whose minimum is the first record in load order.
+
+    With a column ``batch``, records of smaller batches are loaded before all others.
+    """
+    return F.struct(*([F.col(batch)] if batch else []), F.col("raw_total").isNotNull(), -F.col("raw_total"),
+                    F.col("arrived_at"), F.col("contract_id"))
 
 
-def first_in_load_order(records: DataFrame, key: str, columns: list[str]) -> DataFrame:
+def first_in_load_order(records: DataFrame, key: str, columns: list[str], batch: str | None = None) -> DataFrame:
     """For each ``key``, the ``columns`` of its first record in load order.
 
     A grouped ``min_by`` is combined on every task before the shuffle, so a key held by a
     large share of the records never gathers its rows in one place.
     """
     picked = (records.groupBy(key)
-              .agg(F.min_by(F.struct(*[F.col(c) for c in columns]), load_order_key()).alias("_first")))
+              .agg(F.min_by(F.struct(*[F.col(c) for c in columns]), load_order_key(batch)).alias("_first")))
     return picked.select(key, *[F.col("_first")[c].alias(c) for c in columns])
 
 
@@ -80,13 +83,13 @@ def supplier_names(records: DataFrame) -> DataFrame:
 
 
 def graph_suppliers(records: DataFrame, tax_ids: DataFrame, addresses: DataFrame,
-                    prefer_legal_name: bool = False) -> DataFrame:
+                    prefer_legal_name: bool = False, batch: str | None = None) -> DataFrame:
     """One row per supplier key among all records, with type and address.
 
     The name comes from the supplier's first record in load order: its contracted name, or
     with ``prefer_legal_name`` its registered legal name when that is not null.
     """
-    first = first_in_load_order(records, "supplier_id", ["supplier_name", "legal_name"])
+    first = first_in_load_order(records, "supplier_id", ["supplier_name", "legal_name"], batch)
     name = F.coalesce("legal_name", "supplier_name") if prefer_legal_name else F.col("supplier_name")
     return (first.select("supplier_id", name.alias("supplier_name"))
             .join(tax_ids.select("supplier_id", "party_type"), "supplier_id", "left")
@@ -110,13 +113,13 @@ def graph_modalities(records: DataFrame, modalities_dim: DataFrame) -> DataFrame
     return dim.join(used, "modality_id", "left_semi")
 
 
-def contract_edges(contracts: DataFrame) -> DataFrame:
-    """The three edges of each contract as (src, rel, dst) rows.
+def contract_edges(contracts: DataFrame, *carried: str) -> DataFrame:
+    """The three edges of each contract as (src, rel, dst) rows, with its ``carried`` columns.
 
     Contract keys are unique in the graph, so the three rows of one contract never repeat
     another contract's rows and no de-duplication shuffle is needed.
     """
-    return contracts.select(F.inline(F.array(
+    return contracts.select(*carried, F.inline(F.array(
         F.struct(F.col("agency_id").alias("src"), F.lit("AWARDED").alias("rel"),
                  F.col("contract_id").alias("dst")),
         F.struct(F.col("supplier_id").alias("src"), F.lit("SUPPLIED").alias("rel"),

@@ -192,20 +192,23 @@ def sample_multi_agency_load(star: Star, registry: DataFrame, path: str, k: int
     return SampleLoad(sample, load)
 
 
-def incremental_graph_load(star: Star, registry: DataFrame, path: str) -> DataFrame:
-    """Load records month by month of arrival into a growing graph at ``path``.
-
-    Each batch appends only keys the stored graph lacks (first write wins, never updated),
-    then records the month and its number of records in a commit table. A rerun skips the
-    months committed with as many records as they have now, so a month that has received
-    more since is read again; a replayed month adds only keys that are not stored.
+def incremental_graph_load(star: Star, registry: DataFrame, path: str,
+                           months_per_pass: int | None = None) -> DataFrame:
+    """Load the months of arrival that are not yet loaded into a growing graph at ``path``.
+
+    The result is that of loading month by month, oldest first: only keys the stored graph
+    lacks are added, from the first record of the earliest month that holds them, and never
+    updated. All open months are loaded in one pass, in which each contract finds its month;
+    ``months_per_pass`` commits after that many, so that a load stopped in between resumes
+    there. A month is committed with its number of records: a rerun skips it unless it has
+    received more since, and a replayed month adds only keys that are not stored.
     Returns the stored contracts with the month that inserted them.
     """
     spark = star.fact.sparkSession
     base = path.rstrip("/")
-    # The records are resolved once and staged by arrival month, so each batch reads only
-    # its own month's files instead of scanning and joining the whole fact again. Staging is
-    # derived from the input alone, so a resumed load rewrites it unchanged.
+    # The records are resolved once and staged by arrival month, so a pass reads only the
+    # files of its own months. Staging is derived from the input alone, so a resumed load
+    # rewrites it unchanged.
     staging = f"{base}/_staging"
     (resolve_records(star).withColumn("_month", utc_month("arrived_at"))
      .write.mode("overwrite").partitionBy("_month").parquet(staging))
@@ -218,6 +221,7 @@ def incremental_graph_load(star: Star, registry: DataFrame, path: str) -> DataFr
     commit_path = f"{base}/_commits"
     commit_schema = "month string, records bigint"
     done = {(r["month"], r["records"]) for r in graph_store.read_or_empty(spark, commit_path, commit_schema).collect()}
+    pending = [m for m in months if m not in done]
     stored_schema = {
         "contracts": T.StructType(schemas.CONTRACTS.fields + [T.StructField("loaded_month", T.StringType())]),
         "agencies": schemas.AGENCIES, "suppliers": schemas.SUPPLIERS,
@@ -228,33 +232,36 @@ def incremental_graph_load(star: Star, registry: DataFrame, path: str) -> DataFr
     def stored(name: str) -> DataFrame:
         return graph_store.read_or_empty(spark, f"{base}/{name}", stored_schema[name])
 
-    for month, size in months:
-        if (month, size) in done:
-            continue
-        batch = records.where(F.col("_month") == month)
+    def append_by_month(df: DataFrame, name: str) -> None:
+        # Rows of a month go to few files, those of a large month to several tasks.
+        (df.hint("rebalance", F.col("loaded_month"))
+         .write.mode("append").partitionBy("loaded_month").parquet(f"{base}/{name}"))
+
+    step = months_per_pass or max(len(pending), 1)
+    for group in (pending[i:i + step] for i in range(0, len(pending), step)):
+        names = [month for month, _ in group]
+        batch = records.where(F.col("_month").isin(names))
         tables = {
             "agencies": ent.insert_absent(stored("agencies"), ent.graph_agencies(batch, star.agencies), "agency_id"),
             "suppliers": ent.insert_absent(stored("suppliers"),
-                                           ent.graph_suppliers(batch, tax_ids, addresses), "supplier_id"),
+                                           ent.graph_suppliers(batch, tax_ids, addresses, batch="_month"), "supplier_id"),
             "modalities": ent.insert_absent(stored("modalities"),
                                             ent.graph_modalities(batch, star.modalities), "modality_id"),
         }
         # The three dimension appends are independent Spark jobs and run side by side; all
-        # finish before the month's contracts are written.
+        # finish before the contracts are written.
         with ThreadPoolExecutor(max_workers=len(tables)) as pool:
             list(pool.map(lambda item: graph_store.conform(item[1], item[0]).write.mode("append")
                           .parquet(f"{base}/{item[0]}"), tables.items()))
-        # Contracts and edges are partitioned by the month that inserted them. The edges of a
-        # month come from its stored contracts, so a month replayed after a stop between the
-        # two writes still gains its edges; the check against stored edges reads one month.
-        new_contracts = ent.insert_absent(stored("contracts"), ent.graph_contracts(batch), "contract_id")
-        (new_contracts.withColumn("loaded_month", F.lit(month))
-         .write.mode("append").partitionBy("loaded_month").parquet(f"{base}/contracts"))
-        inserted = stored("contracts").where(F.col("loaded_month") == month)
-        month_edges = stored("edges").where(F.col("loaded_month") == month).drop("loaded_month")
-        (ent.contract_edges(inserted).join(month_edges, ["src", "rel", "dst"], "left_anti")
-         .withColumn("loaded_month", F.lit(month))
-         .write.mode("append").partitionBy("loaded_month").parquet(f"{base}/edges"))
-        spark.createDataFrame([(month, size)], commit_schema).write.mode("append").parquet(commit_path)
+        columns = [c for c in ent.CONTRACT_COLUMNS if c != "contract_id"]
+        first = ent.first_in_load_order(batch, "contract_id", [*columns, "_month"], "_month")
+        append_by_month(ent.insert_absent(stored("contracts"), first, "contract_id")
+                        .select("contract_id", *columns, F.col("_month").alias("loaded_month")), "contracts")
+        # Edges come from the stored contracts, so months replayed after a stop between the two
+        # writes still gain theirs. A contract's edges are written together: one tells of all.
+        inserted, known = (stored(name).where(F.col("loaded_month").isin(names)) for name in ("contracts", "edges"))
+        linked = known.where("rel = 'AWARDED'").select(F.col("dst").alias("contract_id"))
+        append_by_month(ent.contract_edges(ent.insert_absent(linked, inserted, "contract_id"), "loaded_month"), "edges")
+        spark.createDataFrame(group, commit_schema).write.mode("append").parquet(commit_path)
     return stored("contracts").select("contract_id", "agency_id", "supplier_id", "modality_id",
                                       "total_value", "signed_on", "loaded_month")

@@ -22,6 +22,7 @@ from procnet.operators import pairs as pair_ops
 from procnet.operators import records as rec
 from procnet.operators import reports
 from procnet.operators import spend
+from procnet.operators import tender_graph as tenders
 from procnet.plans import graph_build
 from procnet.session import checkpoint_root, scratch_path
 from procnet.sources import graph_store, schemas
@@ -446,6 +447,22 @@ def insert_graph_entities(spark: SparkSession, source: str, cutoff: str = DELIVE
     return graph_build.insert_delivery(star, existing, records.where(late), output or scratch_path(spark, "delivery"), strict)
 
 
+def build_tender_graph(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Load tenders, their bidders and the bidders' partners as a graph; returns its edges.
+
+    The node tables ``bidders``, ``partners`` and ``tenders`` and the input rows that add no
+    edge, ``unused_rows``, are written beside the edges.
+    """
+    bids = read_bids(spark, source)
+    path = output or scratch_path(spark, "tender-graph")
+    entered = graph_store.stored(tenders.participations(bids), "participations")
+    graph = tenders.tender_graph(bids, read_partners(spark, source), entered)
+    for name, table in (("bidders", graph.bidders), ("partners", graph.partners), ("tenders", graph.tenders),
+                        ("unused_rows", graph.unused)):
+        graph_store.write_report(table, path, name)
+    return graph_store.write_report(graph.edges, path, "edges")
+
+
 def graph_snapshot_roundtrip(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     ctx = AuditContext(spark, source)
     path = output or scratch_path(spark, "graph")
@@ -459,10 +476,11 @@ def sample_multi_agency_load(spark: SparkSession, source: str, output: str | Non
                                                 output or scratch_path(spark, "sample")).sample
 
 
-def incremental_graph_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def incremental_graph_load(spark: SparkSession, source: str, output: str | None = None,
+                           months_per_pass: int | None = None) -> DataFrame:
     ctx = AuditContext(spark, source)
-    return graph_build.incremental_graph_load(ctx.star, ctx.registry,
-                                              output or scratch_path(spark, "incremental"))
+    return graph_build.incremental_graph_load(ctx.star, ctx.registry, output or scratch_path(spark, "incremental"),
+                                              months_per_pass)
 
 
 def _keys_before(ctx: AuditContext, cutoff: str) -> ent.ProcurementGraph:

@@ -78,3 +78,35 @@ def test_both_column_layouts_load_alike(spark, tmp_path):
     exact = jobs.graph_contracts(spark, source)
     recovered = spark.read.parquet(f"{path}/recovery_summary").first().recovered_contracts
     assert recovered == first.count() - exact.count() > 0
+
+
+def test_months_load_alike_in_one_pass_and_one_by_one(spark, tmp_path):
+    source = f"{data_root()}/odd"
+    jobs.incremental_graph_load(spark, source, str(tmp_path / "at-once"))
+    jobs.incremental_graph_load(spark, source, str(tmp_path / "by-parts"), months_per_pass=15)
+    for name in ("agencies", "suppliers", "modalities", "contracts", "edges", "_commits"):
+        one, other = (spark.read.parquet(f"{tmp_path}/{run}/{name}") for run in ("at-once", "by-parts"))
+        assert one.count() > 0
+        assert rows_of_spark(one, one.columns) == rows_of_spark(other, one.columns), name
+
+
+def test_tender_graph_counts_every_input_row(spark, tmp_path):
+    source = f"{data_root()}/odd"
+    path = str(tmp_path)
+    edges = jobs.build_tender_graph(spark, source, path)
+    table = lambda name: spark.read.parquet(f"{path}/{name}")
+    ends = edges.groupBy("rel").agg(F.collect_set("src").alias("src"), F.collect_set("dst").alias("dst")).collect()
+    ends = {r.rel: (set(r.src), set(r.dst)) for r in ends}
+    keys = lambda name, key: {r[0] for r in table(name).select(key).collect()}
+    assert ends["PARTICIPATED"][0] == keys("bidders", "bidder_id")
+    assert ends["PARTICIPATED"][1] <= keys("tenders", "tender_id")
+    assert ends["PARTNER_OF"][0] == keys("partners", "partner_id")
+    both = {r.partner_id for r in table("partners").where("is_bidder").collect()}
+    assert both == ends["PARTNER_OF"][0] & ends["PARTICIPATED"][0]
+    # A row either has an edge or is listed with a reason.
+    unused = {r.input: r.n for r in table("unused_rows").groupBy("input").agg(F.sum("copies").alias("n")).collect()}
+    roots = {b[:8] for b in ends["PARTICIPATED"][0] if len(b) == 14}
+    partners = spark.read.parquet(f"{source}/partners.parquet").collect()
+    digits = lambda p: any(c in "0123456789" for c in p.partner_id)
+    used = [p for p in partners if p.company_root in roots and p.partner_id and (p.partner_type != "PJ" or digits(p))]
+    assert unused.get("partners", 0) == len(partners) - len(used)
