@@ -1,25 +1,25 @@
 """Group documents that differ in small edits only (order MinHash).
 
-Texts are compared by their shingles of five words, each labelled with its occurrence, so
-that repeats count. A sketch takes the few shingles of a text with the smallest hashes and
-keeps them in text order; texts with an equal sketch are candidates. Since order counts,
-the chance of meeting follows edit similarity. Candidates are then aligned: the shingles
-that they share in the same order, within a band as wide as the similarity allows, make up
-at least ``SIMILARITY`` of all their shingles.
+Candidates are found by shingles of five words, each labelled with its occurrence, so that
+repeats count. A sketch takes the few shingles of a text with the smallest hashes and keeps
+them in text order; texts with an equal sketch are candidates. Since order counts, the
+chance of meeting follows edit similarity. Candidates are then aligned word by word: the
+words that they share in the same order, within a band as wide as the similarity allows,
+make up at least ``SIMILARITY`` of all their words. An edited word so counts once, not for
+each of the five shingles that hold it.
 
 Texts with the same words are one text throughout. In each bucket of equal sketches every
 text is aligned with one leader, the text that shares most sketches with others, so a group
 of thousands of copies costs a few alignments a copy, not one for every pair. Buckets that
 this leaves in several parts hold texts that share a common passage, or copies edited too
 much to be like the leader. Their texts meet once more by their rarest shingles: a pair
-that is similar shares one of the first few in each text, and how far down the first shared
-one stands bounds the lengths that can match. No similar pair is lost there, and texts with
-only a common passage between them do not meet.
+with ``SIMILARITY`` of its shingles in common shares one of the first few in each text, and
+how far down the first shared one stands bounds the lengths that can match. No such pair is
+lost there, and texts with only a common passage between them do not meet.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,7 +35,7 @@ from procnet.operators.network import connected_components
 SHINGLE = 5
 SIMILARITY = 0.8
 SKETCHES = 20
-SKETCH_SIZE = 4
+SKETCH_SIZE = 3
 # Shingle counts are kept in a table of this size; shingles that share a slot are counted together.
 COUNT_SLOTS = 2**21
 
@@ -107,34 +107,66 @@ def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, end, data, bounds in chunks(batch.column("text")):
             starts, ends, rows = word_bounds(data, bounds)
-            shingles, at = _shingles(word_hashes(data, starts, ends), rows)
-            short = (shingles >> np.uint64(32)).astype(np.uint32)
+            short = (word_hashes(data, starts, ends) >> np.uint64(32)).astype(np.uint32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("content").slice(first, end - first),
-                 pa.array([short[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary())],
-                ["content", "shingles"])
+                 pa.array([short[a:b].tobytes() for a, b in zip(rows[:-1], rows[1:], strict=True)], pa.binary())],
+                ["content", "words"])
+
+
+def _shingle_runs(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The labelled shingles of each of ``texts``, given as words."""
+    for text in texts:
+        words = np.frombuffer(text.as_buffer(), np.uint32).astype(np.uint64)
+        yield (_shingles(words, np.array([0, len(words)]))[0] >> np.uint64(32)).astype(np.uint32)
+
+
+def aligned(a: np.ndarray, b: np.ndarray, band: int) -> int:
+    """How many items ``a`` and ``b`` share in the same order, none moved by over ``band`` places.
+
+    Each bit of ``free`` is an item of ``a`` within reach; it falls when one more item of ``b``
+    can be matched up to there. So a whole row of the alignment is one number (Hyyro, 2004).
+    """
+    step = max(band, 1024)
+    free, low, high, found = 0, 0, 0, 0
+    for start in range(0, len(b), step):
+        reach = min(max(start - band, 0), len(a)), min(start + step + band, len(a))
+        passed = reach[0] - low
+        found += passed - (free & ((1 << passed) - 1)).bit_count()
+        free = free >> passed | ((1 << (reach[1] - high)) - 1) << (high - reach[0])
+        low, high = reach
+        places: dict[int, int] = {}
+        bit = 1
+        for item in a[low:high].tolist():
+            places[item] = places.get(item, 0) | bit
+            bit <<= 1
+        for at in map(places.get, b[start:start + step].tolist()):
+            if at:
+                met = free & at
+                free = (free + met) | (free - met)
+        free &= bit - 1
+    return found + high - low - free.bit_count()
+
+
+def _common_start(a: np.ndarray, b: np.ndarray) -> int:
+    size = min(len(a), len(b))
+    differ = a[:size] != b[:size]
+    return int(differ.argmax()) if differ.any() else size
 
 
 def similar(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> bool:
-    """Whether two sequences of labelled shingles share ``least`` of all they have, in order."""
+    """Whether two sequences share ``least`` of all they have, in order."""
     total = len(a) + len(b)
     needed = int(np.ceil(total * least / (1 + least) - 1e-9))
     if min(len(a), len(b)) < needed:
         return False
-    _, at_a, at_b = np.intersect1d(a, b, return_indices=True)
     band = total - 2 * needed
-    near = np.abs(at_a - at_b) <= band
-    if near.sum() < needed:
-        return False
-    order = at_b[near][np.argsort(at_a[near])]
-    if (np.diff(order) > 0).all():
-        return True
-    # The longest rising run of places: the least last place for each length so far.
-    last: list[int] = []
-    for place in order.tolist():
-        i = bisect_left(last, place)
-        last[i:i + 1] = [place]
-    return len(last) >= needed
+    start = _common_start(a, b)
+    a, b = a[start:], b[start:]
+    end = _common_start(a[::-1], b[::-1])
+    a, b = a[:len(a) - end], b[:len(b) - end]
+    needed -= start + end
+    return needed <= 0 or (np.isin(a, b).sum() >= needed and aligned(a, b, band) >= needed)
 
 
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,8 +180,8 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _aligned(pairs: DataFrame, sequences: DataFrame, name: str) -> DataFrame:
     """The similar ones of ``pairs`` (content, other, weight)."""
     both = (pairs.join(sequences, "content")
-            .join(sequences.select(F.col("content").alias("other"), F.col("shingles").alias("others")), "other")
-            .select("content", "other", "weight", "shingles", "others"))
+            .join(sequences.select(F.col("content").alias("other"), F.col("words").alias("others")), "other")
+            .select("content", "other", "weight", "words", "others"))
     judged = both.mapInArrow(_align, "content bigint, other bigint, weight bigint, similar boolean")
     return stored(judged.where("similar").drop("similar"), name)
 
@@ -157,8 +189,8 @@ def _aligned(pairs: DataFrame, sequences: DataFrame, name: str) -> DataFrame:
 def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(COUNT_SLOTS, np.int64)
     for batch in batches:
-        for shingles in batch.column("shingles"):
-            np.add.at(counts, np.frombuffer(shingles.as_buffer(), np.uint32) % COUNT_SLOTS, 1)
+        for shingles in _shingle_runs(batch.column("words")):
+            np.add.at(counts, shingles % COUNT_SLOTS, 1)
     slots = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], ["slot", "n"])
 
@@ -191,7 +223,7 @@ def rare_keys(shingles: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.
 
 def _rare_keys(batches: Iterator[pa.RecordBatch], counts: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keys = [k for x in batch.column("shingles") for k in rare_keys(np.frombuffer(x.as_buffer(), np.uint32), counts.value)]
+        keys = [k for shingles in _shingle_runs(batch.column("words")) for k in rare_keys(shingles, counts.value)]
         sizes = np.array([len(k) for k in keys], np.int64)
         row = np.repeat(np.arange(len(keys)), sizes)
         of = pa.array(row // 2)
@@ -201,9 +233,9 @@ def _rare_keys(batches: Iterator[pa.RecordBatch], counts: Broadcast) -> Iterator
 
 
 def _rare_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs of ``texts`` (content, home, shingles) with different homes that may be similar."""
+    """Pairs of ``texts`` (content, home, words) with different homes that may be similar."""
     spark = texts.sparkSession
-    found = texts.select("shingles").mapInArrow(_slot_counts, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    found = texts.select("words").mapInArrow(_slot_counts, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(COUNT_SLOTS, np.int64)
     counts[found["slot"].to_numpy()] = found["n"].to_numpy()
     shared = spark.sparkContext.broadcast(counts)
@@ -227,7 +259,7 @@ def _links(signed: DataFrame, documents: DataFrame) -> DataFrame:
     left = stored(left.join(weight, "content").select("sketch", "content", "weight"), "shared-sketches")
     texts = (left.select("content").distinct().join(one, "content").select("content", "of.*")
              .join(documents, ["id", "version"]).select("content", "text"))
-    sequences = stored(texts.mapInArrow(_sequences, "content bigint, shingles binary").dropDuplicates(["content"]), "shingles")
+    sequences = stored(texts.mapInArrow(_sequences, "content bigint, words binary").dropDuplicates(["content"]), "words")
     leaders = left.groupBy("sketch").agg(F.max(F.struct("weight", "content")).alias("first")).select(
         "sketch", F.col("first.content").alias("other"), F.col("first.weight").alias("weight"))
     tries = left.drop("weight").join(leaders, "sketch").where("content <> other").select("content", "other", "weight").distinct()

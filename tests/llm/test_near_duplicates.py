@@ -3,7 +3,7 @@ from itertools import combinations
 
 import numpy as np
 
-from procnet.llm.near_duplicates import COUNT_SLOTS, near_duplicates, one_of_each, rare_keys, similar
+from procnet.llm.near_duplicates import COUNT_SLOTS, aligned, near_duplicates, one_of_each, rare_keys, similar
 
 
 def made_up_groups():
@@ -42,6 +42,43 @@ def test_groups_of_edited_copies(spark):
         assert {got[i] for i in group} <= {*group}
 
 
+def common_in_order(a, b):
+    """Plain longest common subsequence."""
+    row = [0] * (len(a) + 1)
+    for y in b:
+        before = 0
+        for i, x in enumerate(a):
+            before, row[i + 1] = row[i + 1], before + 1 if x == y else max(row[i + 1], row[i])
+    return row[-1]
+
+
+def test_alignment_equals_the_plain_one():
+    rng = random.Random(2)
+    for size, kinds in [(60, 12)] * 200 + [(1500, 400)] * 2:
+        a = [rng.randrange(kinds) for _ in range(rng.randrange(size))]
+        b = [x for x in a if rng.random() > 0.05] if size > 60 else [rng.randrange(kinds) for _ in range(rng.randrange(size))]
+        common = common_in_order(a, b)
+        a, b = np.array(a, np.uint32), np.array(b, np.uint32)
+        assert aligned(a, b, max(100, len(a) - len(b))) == common
+        assert similar(a, b) == (5 * common >= 4 * (len(a) + len(b) - common))
+
+
+def test_copies_with_a_tenth_of_their_words_edited(spark):
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choices("abcdefgh", k=5))
+    rows = []
+    for _ in range(100):
+        base = [word() for _ in range(rng.choice([60, 200, 1200]))]
+        copy = [word() if rng.random() < 0.08 else w for w in base]
+        rows += [" ".join(base), " ".join(copy)]
+    got = {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame(enumerate(rows), "doc_id long, text string")).collect()}
+    alike = [i for i in range(0, 200, 2)
+             if 2 * common_in_order(a := rows[i].split(), b := rows[i + 1].split()) >= 0.9 * (len(a) + len(b))]
+    assert len(alike) > 60
+    assert sum(got[i] == got[i + 1] for i in alike) >= 0.9 * len(alike)
+    assert all(got[i] in (i, i - i % 2) for i in got)
+
+
 def test_similar_texts_share_a_rare_key():
     rng = np.random.default_rng(3)
     tried = 0
@@ -65,8 +102,8 @@ def test_links_of_a_common_passage_and_of_copies_unlike_their_leader(spark):
     passage, base = [word() for _ in range(60)], [word() for _ in range(140)]
     edited = lambda words, places: [word() if i in places else w for i, w in enumerate(words)]
     texts = [edited(base, rng.sample(range(140), 3)) for _ in range(150)] + [base]
-    # Five edits are too many to be like the base, but two texts have the same ones.
-    texts += [edited(t, {9}) for t in [edited(base, {20, 45, 70, 95, 120})] * 2]
+    # So many edits are too many to be like the base, but two texts have the same ones.
+    texts += [edited(t, {9}) for t in [edited(base, {*range(16, 140, 6)})] * 2]
     texts += [[word() for _ in range(40)] + passage for _ in range(150)]
     rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
     got = {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
