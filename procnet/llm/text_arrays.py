@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
@@ -39,17 +39,26 @@ EXACT_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 FOLDED_CODES = EXACT_CODES[_lower]
 
 
-@lru_cache(maxsize=4)
 def _powers(base: int, size: int) -> np.ndarray:
     out = np.full(size, base, np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out, out=out)
 
 
+@lru_cache(maxsize=1)
+def _kept_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(_BASE, CHUNK_BYTES + 1), _powers(_INVERSE, CHUNK_BYTES + 1)
+
+
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse, for positions 0 .. size - 1."""
-    room = 1 << max(16, (size - 1).bit_length())
-    return _powers(_BASE, room)[:size], _powers(_INVERSE, room)[:size]
+    """Powers of the hash base and of its inverse, for positions 0 .. size - 1.
+
+    Those for a usual run of texts are kept; a single longer text has its own for a while.
+    """
+    if size > CHUNK_BYTES + 1:
+        return _powers(_BASE, size), _powers(_INVERSE, size)
+    forward, back = _kept_powers()
+    return forward[:size], back[:size]
 
 
 class RollingHash:
