@@ -34,7 +34,7 @@ from procnet.operators.network import connected_components
 
 SHINGLE = 5
 SIMILARITY = 0.8
-SKETCHES = 20
+SKETCHES = 32
 SKETCH_SIZE = 3
 # Shingle counts are kept in a table of this size; shingles that share a slot are counted together.
 COUNT_SLOTS = 2**21
