@@ -92,7 +92,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             size = np.diff(rows)
             # The words in order: a sum of their hashes, each times a power of an odd number.
             place = np.arange(len(words)) - np.repeat(rows[:-1], size)
-            sums = np.concatenate([[0], np.cumsum(mix(words + mix(place.astype(np.uint64))), dtype=np.uint64)]).astype(np.uint64)
+            sums = np.zeros(len(words) + 1, np.uint64)
+            np.cumsum(mix(words + mix(place.astype(np.uint64))), out=sums[1:])
             content = mix(sums[rows[1:]] - sums[rows[:-1]] + size.astype(np.uint64))
             sketches = _sketches(shingles, at)[np.diff(at) > 0]
             cuts = np.concatenate([[0], np.cumsum(np.where(np.diff(at) > 0, SKETCHES, 0))])

@@ -120,6 +120,13 @@ def test_order_counts(spark):
     assert got == {1: 1, 2: 2, 3: 1}
 
 
+def test_short_texts_with_the_same_words_are_one_group(spark):
+    rows = [(i, "That it." if i % 3 else f"Some {i} other text {i} of seven words.") for i in range(60)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.class_id for r in near_duplicates(df).collect()}
+    assert got == {i: 1 if i % 3 else i for i in range(60)}
+
+
 def test_odd_rows(spark):
     text = "the same ten words of text again and again here"
     rows = [(None, text, 1), (None, text, 1), (5, text + "!", 2), (6, None, 3), (7, "", 3), (8, "one two", 3), (9, "One two.", 4)]
