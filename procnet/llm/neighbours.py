@@ -2,9 +2,9 @@
 
 The space is cut into cells with about equally many vectors each; a cell's list holds the
 vectors nearest to its centre and, so that neighbours across a boundary are not missed,
-also those nearly as near to it as to their own. Centres are linked to their neighbours in
-a graph that every task holds in memory and walks to find the lists for a vector. A query
-reads the lists whose centres are not much farther than the nearest one.
+also those nearly as near to it as to their own. Every task holds the centres in memory and
+compares a vector with all of them, in blocks, to find its lists. A query reads the lists
+whose centres are not much farther than the nearest one.
 
 Centres are fitted to a bounded sample; every vector is indexed. Equal vectors are one
 entry that keeps just the smallest ids, so a vector that a third of all rows repeat costs
@@ -34,9 +34,8 @@ COPIES, COPY_RATIO = 6, 1.12
 PROBES, PROBE_RATIO = 48, 1.35
 # Rows of a list that one task compares at a time.
 BLOCK_ROWS = 4096
-
-_LINKS = 16
-_BEAM = 48
+# Rows compared with all centres at a time.
+CENTRE_ROWS = 1024
 
 
 def lists_to_read(lists: int) -> int:
@@ -51,12 +50,17 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-300)
 
 
+def _likeness(rows: np.ndarray, others: np.ndarray) -> Iterator[np.ndarray]:
+    """Inner products of ``rows`` with all ``others``, a block of rows at a time."""
+    for first in range(0, len(rows), CENTRE_ROWS):
+        yield rows[first:first + CENTRE_ROWS] @ others.T
+
+
 @dataclass
 class Centres:
-    """Unit centres and, for each, its nearest others."""
+    """Unit centres of the lists."""
 
     place: np.ndarray
-    links: np.ndarray
 
     @staticmethod
     def fit(sample: np.ndarray, lists: int) -> Centres:
@@ -74,35 +78,23 @@ class Centres:
             order = np.argsort(part @ axis, kind="stable")
             parts += [part[order[:len(order) // 2]], part[order[len(order) // 2:]]]
         place = _unit(np.array([p.mean(axis=0) for p in parts]))
+        sample = _unit(sample)
         for _ in range(5):
-            own = np.argmax(_unit(sample) @ place.T, axis=1)
+            own = np.concatenate([np.argmax(likeness, axis=1) for likeness in _likeness(sample, place)])
             sums = np.zeros_like(place)
-            np.add.at(sums, own, _unit(sample))
+            np.add.at(sums, own, sample)
             place = np.where(np.bincount(own, minlength=len(place))[:, None] > 0, _unit(sums), place)
-        near = np.argsort(-(place @ place.T), axis=1, kind="stable")[:, :_LINKS]
-        # A ring through all centres keeps the graph in one piece.
-        return Centres(place, np.column_stack([near, (np.arange(len(place)) + 1) % len(place)]))
+        return Centres(place)
 
     def nearest(self, rows: np.ndarray, count: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
         """(row, list) of the up to ``count`` nearest lists within ``ratio`` of the least distance."""
         out = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
-        width = max(_BEAM, count)
-        step = max(1, 128 * _BEAM // width)
-        for first in range(0, len(rows), step):
-            part = _unit(rows[first:first + step])
-            beam = np.broadcast_to(np.linspace(0, len(self.place) - 1, width).astype(np.int64), (len(part), width))
-            for _ in range(32):
-                reach = np.sort(np.concatenate([beam, self.links[beam].reshape(len(part), -1)], axis=1), axis=1)
-                far = 2 - 2 * np.einsum("rd,rcd->rc", part, self.place[reach])
-                far[:, 1:][reach[:, 1:] == reach[:, :-1]] = np.inf
-                order = np.argsort(far, axis=1, kind="stable")[:, :width]
-                found = np.take_along_axis(reach, order, axis=1)
-                if np.array_equal(found, beam):
-                    break
-                beam = found
-            far = np.sqrt(np.maximum(np.take_along_axis(far, order, axis=1), 0))[:, :count]
-            row, rank = np.nonzero((far <= ratio * far[:, :1] + 1e-9) & np.isfinite(far))
-            out.append((row + first, beam[row, rank]))
+        count = min(count, len(self.place))
+        for block, likeness in enumerate(_likeness(_unit(rows), self.place)):
+            lists = np.argpartition(-likeness, count - 1, axis=1)[:, :count]
+            far = np.sqrt(np.maximum(2 - 2 * np.take_along_axis(likeness, lists, axis=1), 0))
+            row, place = np.nonzero(far <= ratio * far.min(axis=1, keepdims=True) + 1e-9)
+            out.append((row + block * CENTRE_ROWS, lists[row, place]))
         return tuple(np.concatenate(x) for x in zip(*out, strict=True))
 
 
@@ -147,7 +139,8 @@ def _compare(keep: int):
 
 def _search(queries: DataFrame, index: DataFrame, keep: int) -> DataFrame:
     """The ``keep`` best (vec_id, score) of each query ``key`` in the lists that it names."""
-    blocks = index.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+    # One row a list. A query grows by the number of its lists, so the planner takes that side for smaller than it is.
+    blocks = F.broadcast(index.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")))
     rows = index.join(blocks, "list").withColumn("block", F.pmod(F.xxhash64("embedding"), "blocks").cast("int")).drop("blocks")
     asked = queries.join(blocks, "list").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
     found = asked.groupBy("list", "block").cogroup(rows.groupBy("list", "block")).applyInArrow(
@@ -177,7 +170,7 @@ def nearest_vectors(embeddings: DataFrame, queries, k: int = 5) -> DataFrame:
     total = entries.count()
     lists = int(min(MAX_LISTS, total // LIST_ROWS + 1))
     sample = entries.orderBy("key").limit(lists * SAMPLE_PER_LIST).select("embedding").toArrow()["embedding"].combine_chunks()
-    centres = Centres.fit(_matrix(sample), lists) if total else Centres(np.zeros((1, 1)), np.zeros((1, 1), np.int64))
+    centres = Centres.fit(_matrix(sample), lists) if total else Centres(np.zeros((1, 1)))
     shared = embeddings.sparkSession.sparkContext.broadcast(centres)
     asked = valid.where(queries).select("vec_id", "key", "embedding")
     distinct = stored(asked.select("key", "embedding").distinct(), "query-vectors")

@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -45,6 +46,16 @@ def test_queries_reach_their_neighbours_among_thousands_of_lists():
     assert np.mean(reached) >= 0.9, np.mean(reached)
 
 
+def test_fitting_many_centres_needs_little_memory():
+    sample = np.random.default_rng(6).standard_normal((2048 * SAMPLE_PER_LIST, 8))
+    tracemalloc.start()
+    centres = Centres.fit(sample, 2048)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(centres.place) == 2048
+    assert peak < 100e6, peak
+
+
 def test_small_and_odd_tables(spark):
     rng = np.random.default_rng(2)
     rows = [(i, [float(np.float32(x)) for x in rng.normal(size=4)], "x") for i in range(60)]
