@@ -6,6 +6,8 @@ supplier or agency holding a large share of the contracts does not gather in one
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,9 +101,14 @@ def top_multi_agency_suppliers(fact: DataFrame, k: int = 80) -> DataFrame:
 
 
 def approx_agency_counts(contracts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct agencies per supplier (HyperLogLog++), clamped to [1, contracts]."""
+    """Estimated distinct agencies per supplier (HyperLogLog), clamped to [1, contracts].
+
+    A sketch starts as a short list and grows with the agencies it has seen, so the many
+    suppliers of a few agencies take little memory.
+    """
+    registers = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
     return (contracts.groupBy("supplier_id")
-            .agg(F.approx_count_distinct("agency_id", rsd).alias("_est"), F.count(F.lit(1)).alias("_n"))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("agency_id", registers)).alias("_est"), F.count(F.lit(1)).alias("_n"))
             .select("supplier_id", F.lit(1).alias("exact_floor"),
                     F.least(F.greatest(F.col("_est"), F.lit(1)), F.col("_n")).cast("bigint").alias("approx_agencies")))
 
