@@ -13,9 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procnet.operators.skew import DEFAULT_CELL_ROWS
+from procnet.operators.spend import ordered_positions
 from procnet.session import checkpoint_root
 from procnet.sources.graph_store import stored
 
+# Turns of leaving out suppliers that no shortest chain passes.
+PRUNINGS = 2
+
 
 def undirected(links: DataFrame) -> DataFrame:
     """Both directions of every link as distinct (u, v) rows, self-links dropped."""
@@ -25,26 +29,49 @@ def undirected(links: DataFrame) -> DataFrame:
             .distinct())
 
 
+def _marked_sets(members: DataFrame, of: str, held: str) -> DataFrame:
+    """The size of each set of ``held`` and a mark of 128 bits, the same for equal sets only."""
+    mark = F.struct(F.bit_xor(F.xxhash64(held)).alias("a"), F.bit_xor(F.xxhash64(F.lit(1), held)).alias("b"), F.count(F.lit(1)).alias("size"))
+    return members.groupBy(of).agg(mark.alias("mark"))
+
+
+def _passable(members: DataFrame, ends: DataFrame) -> DataFrame:
+    """The memberships (node, group) that smallest shortest chains between ``ends`` can use.
+
+    A chain comes to a supplier through one group and leaves through another, so a supplier in
+    one group only is of use as an end. Of suppliers in the same groups a smallest chain passes
+    the smallest, and groups with the same members are one group. What is left out leaves others
+    without a second group; few are found after the first ``PRUNINGS`` turns.
+    """
+    for _ in range(PRUNINGS):
+        inner = _marked_sets(members, "node", "group").where("mark.size > 1").groupBy("mark").agg(F.min("node").alias("node"))
+        members = members.join(inner.select("node").unionByName(ends).distinct(), "node", "left_semi")
+        groups = _marked_sets(members, "group", "node").where("mark.size > 1").groupBy("mark").agg(F.min("group").alias("group"))
+        members = stored(members.join(groups.select("group"), "group", "left_semi"), "search-members")
+    return members
+
+
 def _next_level(frontier: DataFrame, before: DataFrame, groups: DataFrame) -> DataFrame:
     """The suppliers first reached from ``frontier``, through the groups of its suppliers.
 
     Of several ways to a group the smallest path is carried on, so a group is opened once a
     level, however many of its members are in the frontier. A large group is opened in parts.
+    The group that a supplier was reached by has been opened and is not opened again for it.
     What the frontier is linked to and has been reached already lies in the frontier itself or
     in the level ``before`` it.
     """
-    search = ["end", "side"]
-    opened = (frontier.join(groups.select(F.col("supplier_id").alias("node"), "group", "parts"), "node")
+    search = ["end", "forward"]
+    opened = (frontier.join(groups.select("node", "group", "parts"), "node").where(F.col("group") != F.col("by"))
               .groupBy(*search, "group").agg(F.min("path").alias("path"), F.first("parts").alias("parts")))
     near = before.select(*search, "node").unionByName(frontier.select(*search, "node"))
     inside = (opened.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-              .join(groups.select("group", "part", F.col("supplier_id").alias("node")), ["group", "part"])
-              .groupBy(*search, "node").agg(F.min("path").alias("path"))
+              .join(groups.select("group", "part", "node"), ["group", "part"])
+              .groupBy(*search, "node").agg(F.min(F.struct("path", F.col("group").alias("by"))).alias("_way"))
               .join(near, [*search, "node"], "left_anti"))
     # Paths from sources grow at their end, paths to targets at their start.
-    node = F.array("node")
-    path = F.when(F.col("side") == "source", F.concat("path", node)).otherwise(F.concat(node, F.col("path")))
-    return stored(inside.withColumn("path", path), "search-level")
+    node, path = F.array("node"), F.col("_way.path")
+    return stored(inside.select(*search, "node", F.when(F.col("forward"), F.concat(path, node)).otherwise(F.concat(node, path)).alias("path"),
+                                F.col("_way.by").alias("by")), "search-level")
 
 
 def supplier_shortest_path(suppliers: DataFrame, sized: DataFrame, pairs: DataFrame,
@@ -57,52 +84,58 @@ def supplier_shortest_path(suppliers: DataFrame, sized: DataFrame, pairs: DataFr
     its two searches meet half-way, or when one of them has nowhere left to go. Of several
     shortest chains the smallest wins, compared supplier by supplier. No row when source
     equals target, an end is unknown, or no chain exists.
+
+    Suppliers are searched by their place in the order of ids, which compares like the id and
+    takes 4 bytes, and only those that a chain can pass are searched (see ``_passable``).
     """
     spark = suppliers.sparkSession
-    known = sized.join(suppliers.select("supplier_id"), "supplier_id", "left_semi")
-    groups = stored(known.select(
-        "supplier_id", F.concat_ws("\u0000", "link_type", "group_key").alias("group"),
-        F.ceil(F.col("members") / F.lit(cell_rows)).cast("int").alias("parts")).withColumn(
-        "part", F.pmod(F.xxhash64("supplier_id"), "parts").cast("int")), "search-groups")
-    pair = ["source_id", "target_id"]
-    remaining = stored(pairs.select(*pair).distinct().where(F.col("source_id") != F.col("target_id")), "search-pairs")
+    linked = suppliers.select("supplier_id", "supplier_name").join(sized.select("supplier_id"), "supplier_id", "left_semi")
+    nodes = stored(ordered_positions(linked, [F.col("supplier_id")], "node"), "search-nodes")
+    members = sized.join(nodes.select("supplier_id", "node"), "supplier_id").select(
+        "node", F.unhex(F.md5(F.concat_ws("\u0000", "link_type", "group_key"))).alias("group"))
+    pair = ["source", "target"]
+    place = lambda end: nodes.select(F.col("supplier_id").alias(f"{end}_id"), F.col("node").alias(end))
+    remaining = stored(pairs.select("source_id", "target_id").distinct().where(F.col("source_id") != F.col("target_id"))
+                       .join(place("source"), "source_id").join(place("target"), "target_id").select(*pair), "search-pairs")
 
     def ends(of: DataFrame) -> DataFrame:
-        return of.select(F.inline(F.array(*[F.struct(F.col(f"{side}_id").alias("end"), F.lit(side).alias("side"))
-                                            for side in ("source", "target")])))
-
-    def side(df: DataFrame, name: str) -> DataFrame:
-        return df.where(F.col("side") == name).select(F.col("end").alias(f"{name}_id"), "node", F.col("path").alias(name))
-
-    level = stored(ends(remaining).distinct().withColumn("node", F.col("end")).withColumn("path", F.array("end")), "search-level")
+        return of.select(F.inline(F.array(*[F.struct(F.col(end).alias("end"), F.lit(end == "source").alias("forward")) for end in pair]))).distinct()
+
+    def side(df: DataFrame, end: str, *columns: str) -> DataFrame:
+        return df.where(F.col("forward") == F.lit(end == "source")).select(F.col("end").alias(end), "node", *columns)
+
+    members = _passable(members, ends(remaining).select(F.col("end").alias("node")).distinct())
+    sizes = members.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / F.lit(cell_rows)).cast("int").alias("parts"))
+    sizes = stored(sizes.withColumn("id", F.monotonically_increasing_id()), "search-sizes")
+    groups = stored(members.join(sizes, "group").select("node", F.col("id").alias("group"), "parts", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part")),
+                    "search-groups")
+    level = stored(ends(remaining).select("end", "forward", F.col("end").alias("node"), F.array("end").alias("path"), F.lit(-1).cast("bigint").alias("by")),
+                   "search-level")
     before, found, hops = level.limit(0), [], 0
     while max_hops is None or hops < max_hops:
         hops += 2
-        frontier = level.join(ends(remaining), ["end", "side"], "left_semi")
+        frontier = level.join(ends(remaining), ["end", "forward"], "left_semi")
         before, level = level, _next_level(frontier, before, groups)
         # A search meets those as deep as itself, and on chains of odd length those a step behind.
-        targets = side(before, "target").unionByName(side(level, "target"))
-        path = F.when(F.col("target").isNotNull(), F.concat("source", F.slice("target", 2, F.size("target"))))
-        alive = remaining.join(targets.select("target_id"), "target_id", "left_semi")
-        met = (alive.join(side(level, "source"), "source_id").join(targets, ["target_id", "node"], "left")
-               .groupBy(*pair).agg(F.min(F.when(path.isNotNull(), F.struct(F.size(path).alias("size"), path.alias("path")))).alias("_best"))
-               .select(*pair, F.col("_best.path").alias("path_ids")))
-        met = stored(met, "search-pairs")
-        found.append(met.where("path_ids is not null" if max_hops is None else f"size(path_ids) <= {max_hops + 1}"))
-        remaining = met.where("path_ids is null").select(*pair)
+        sources = side(level, "source", F.col("path").alias("to"))
+        targets = side(before.unionByName(level), "target", F.col("path").alias("onward"))
+        path = F.concat("to", F.slice("onward", 2, F.size("onward")))
+        ways = (remaining.join(sources, "source").join(targets, ["target", "node"]).groupBy(*pair)
+                .agg(F.min(F.struct(F.size(path).alias("size"), path.alias("path"))).alias("_best")).select(*pair, "_best.path"))
+        alive = (remaining.join(sources.select("source"), "source", "left_semi").join(targets.select("target"), "target", "left_semi")
+                 .join(ways, pair, "left"))
+        alive = stored(alive, "search-pairs")
+        found.append(alive.where("path is not null" if max_hops is None else f"size(path) <= {max_hops + 1}"))
+        remaining = alive.where("path is null").select(*pair)
         if remaining.isEmpty():
             break
-    none = spark.createDataFrame([], "source_id string, target_id string, path_ids array<string>")
-    paths = reduce(DataFrame.unionByName, found, none)
-    names = suppliers.select(F.col("supplier_id").alias("_id"), F.col("supplier_name").alias("_name"))
-    steps = paths.select("source_id", "target_id", F.posexplode("path_ids").alias("_pos", "_id"))
-    chains = (steps.join(names, "_id", "left")
-              .groupBy("source_id", "target_id")
-              .agg(F.sort_array(F.collect_list(F.struct("_pos", "_name"))).alias("_named"))
-              .select("source_id", "target_id", F.col("_named._name").alias("chain")))
-    return (paths.join(chains, ["source_id", "target_id"])
-            .select("source_id", "target_id", "path_ids", "chain",
-                    (F.size("path_ids") - 1).cast("bigint").alias("hops")))
+    none = spark.createDataFrame([], "source int, target int, path array<int>")
+    steps = reduce(DataFrame.unionByName, found, none).select(*pair, F.posexplode("path").alias("_pos", "node"))
+    chains = (steps.join(nodes, "node").groupBy(*pair)
+              .agg(F.sort_array(F.collect_list(F.struct("_pos", "supplier_id", "supplier_name"))).alias("_steps")))
+    ids = F.col("_steps.supplier_id")
+    return chains.select(F.element_at(ids, 1).alias("source_id"), F.element_at(ids, -1).alias("target_id"), ids.alias("path_ids"),
+                         F.col("_steps.supplier_name").alias("chain"), (F.size("_steps") - 1).cast("bigint").alias("hops"))
 
 
 def shortest_path_edges(paths: DataFrame, groups: DataFrame) -> DataFrame:

@@ -51,3 +51,12 @@ def test_chains_of_given_links(spark):
         want = {p: c for p, c in chains.items() if c and (limit is None or len(c) <= limit + 1)}
         assert got == want and len(rows) == len(want)
         assert all(r.chain == [x.upper() for x in r.path_ids] and r.hops == len(r.path_ids) - 1 for r in rows)
+
+
+def test_chains_are_searched_without_dead_ends(spark):
+    """An office of many leads nowhere but to its two members with another group."""
+    office = [(i, b"office") for i in range(100)]
+    others = [(0, b"left"), (200, b"left"), (1, b"right"), (201, b"right"), (2, b"branch"), (3, b"branch"), (4, b"copy"), (5, b"copy")]
+    members = spark.createDataFrame(office + others, "node int, group binary")
+    kept = network._passable(members, spark.createDataFrame([(200,), (201,)], "node int"))
+    assert {(r.node, bytes(r.group)) for r in kept.collect()} == {(0, b"office"), (1, b"office"), *others[:4]}
