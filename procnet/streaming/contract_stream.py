@@ -35,9 +35,8 @@ from procnet.functions.text import VERSION_KEY, strip_ws
 from procnet.operators.entities import supplier_names
 from procnet.operators.pairs import MAX_DAYS, NO_BID_LIMIT, REPEAT_COLUMNS, SPLIT_COLUMNS, close_pairs_with_new
 from procnet.operators.records import resolve_records
-from procnet.session import checkpoint_root
 from procnet.sources import schemas
-from procnet.sources.graph_store import read_or_empty
+from procnet.sources.graph_store import read_or_empty, stored
 from procnet.sources.tables import Star
 
 # Fact columns the stream reads; copies of a row share contract key and arrival instant.
@@ -120,10 +119,9 @@ class ContractStreamBatch:
     def names(self) -> tuple[DataFrame, DataFrame]:
         """Agency names, and the graph's supplier names, written once for the whole stream."""
         if self._names is None:
-            checkpoint_root(self.star.fact.sparkSession)
             agencies = self.star.agencies.select(F.col("orgao_entidade_id").alias("agency_id"),
                                                  F.col("nome_orgao").alias("agency_name"))
-            self._names = agencies, supplier_names(resolve_records(self.star)).checkpoint()
+            self._names = agencies, stored(supplier_names(resolve_records(self.star)), "stream-names")
         return self._names
 
     def dimension_keys(self) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -133,11 +131,10 @@ class ContractStreamBatch:
         instead of reading and de-duplicating the dimension tables again.
         """
         if self._keys is None:
-            checkpoint_root(self.star.fact.sparkSession)
             self._keys = (
-                self.star.agencies.select(F.col("orgao_entidade_id").alias("_a")).distinct().checkpoint(),
-                self.star.suppliers.select(F.col("cnpj_contratada").alias("_s")).distinct().checkpoint(),
-                self.star.modalities.select(F.col("id_modalidade").alias("_m")).distinct().checkpoint(),
+                stored(self.star.agencies.select(F.col("orgao_entidade_id").alias("_a")).distinct(), "stream-keys"),
+                stored(self.star.suppliers.select(F.col("cnpj_contratada").alias("_s")).distinct(), "stream-keys"),
+                stored(self.star.modalities.select(F.col("id_modalidade").alias("_m")).distinct(), "stream-keys"),
             )
         return self._keys
 
@@ -148,6 +145,8 @@ class ContractStreamBatch:
         flagged = (rows.join(agency_keys, rows["orgao_entidade_id"] == agency_keys["_a"], "left")
                    .join(supplier_keys, rows["cnpj_contratada"] == supplier_keys["_s"], "left")
                    .join(F.broadcast(modality_keys), rows["id_modalidade"] == modality_keys["_m"], "left"))
+        # Read for each output of the batch, and so resolved once.
+        flagged = stored(flagged, "stream-batch")
         ok = F.col("_a").isNotNull() & F.col("_s").isNotNull() & F.col("_m").isNotNull()
         if "quarantine" in self.outputs:
             quarantine = flagged.where(~ok).select(
@@ -167,7 +166,7 @@ class ContractStreamBatch:
                                F.col("arrived_at")).alias("_r"))
                  .select("contract_id", "_r.*"))
         prior = read_or_empty(spark, self.store.path("contracts"), STREAM_CONTRACT).where(F.col("batch_id") < batch_id)
-        new = (first.join(keys_in_years(prior, rows.select(F.col("id_contrato_pncp").alias("contract_id"))), "contract_id", "left_anti")
+        new = (first.join(keys_in_years(prior, flagged.select(F.col("id_contrato_pncp").alias("contract_id"))), "contract_id", "left_anti")
                .withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn("key_year", key_year("contract_id")))
         _write(new.select(*STREAM_CONTRACT.fieldNames()).sortWithinPartitions("key_year", "signed_on"),
                self.store, "contracts", batch_id, "key_year")

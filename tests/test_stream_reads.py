@@ -2,7 +2,11 @@
 
 import datetime as dt
 
-from procnet.streaming.contract_stream import key_year, keys_in_years, signed_near
+from pyspark.sql import functions as F
+
+from procnet.sources.tables import read_star
+from procnet.streaming.contract_stream import ContractStreamBatch, StreamStore, key_year, keys_in_years, signed_near
+from tests.conftest import data_root
 
 
 def test_a_batch_reads_only_the_years_of_its_keys(spark, tmp_path):
@@ -27,3 +31,18 @@ def test_signing_filter_covers_every_partner_and_skips_far_months(spark):
     assert {r.signed_on for r in old.collect() if any(d and abs((r.signed_on - d).days) <= 30 for d in days)} <= kept
     assert dt.date(2024, 8, 1) not in kept and dt.date(2025, 6, 1) not in kept
     assert signed_near(new.where("signed_on is null"), 30) is None
+
+
+def test_arriving_rows_are_read_once_a_batch(spark, tmp_path):
+    star = read_star(spark, f"{data_root()}/sf0.001")
+    seen = tmp_path / "seen"
+
+    @F.udf("string")
+    def counted(key):
+        with open(seen, "a") as log:
+            log.write("x")
+        return key
+
+    arrived = star.fact.limit(200).withColumn("id_contrato_pncp", counted("id_contrato_pncp"))
+    ContractStreamBatch(star, StreamStore(str(tmp_path / "tables")), ("contracts", "quarantine"))(arrived, 0)
+    assert len(seen.read_text()) == 200
