@@ -189,11 +189,28 @@ def _aligned(pairs: DataFrame, sequences: DataFrame, name: str) -> DataFrame:
 
 def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(COUNT_SLOTS, np.int64)
+    low, high = np.full(COUNT_SLOTS, 2**63 - 1), np.full(COUNT_SLOTS, -2**63)
     for batch in batches:
-        for shingles in _shingle_runs(batch.column("words")):
-            np.add.at(counts, shingles % COUNT_SLOTS, 1)
+        for home, shingles in zip(batch.column("home").to_pylist(), _shingle_runs(batch.column("words")), strict=True):
+            slots = shingles % COUNT_SLOTS
+            np.add.at(counts, slots, 1)
+            low[slots] = np.minimum(low[slots], home)
+            high[slots] = np.maximum(high[slots], home)
     slots = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], ["slot", "n"])
+    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (slots, counts[slots], low[slots], high[slots])], ["slot", "n", "low", "high"])
+
+
+def shared_counts(texts: DataFrame) -> np.ndarray:
+    """How often the shingles of each slot occur in ``texts`` (home, words); 1 if in one home only.
+
+    Pairs of one home are not looked for, so what only its texts share is shared by no pair.
+    """
+    found = (texts.select("home", "words").mapInArrow(_slot_counts, "slot bigint, n bigint, low bigint, high bigint")
+             .groupBy("slot").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
+             .where("low < high").select("slot", "n").toArrow())
+    counts = np.ones(COUNT_SLOTS, np.int64)
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    return counts
 
 
 def _band(length: np.ndarray | int) -> np.ndarray:
@@ -222,28 +239,38 @@ def rare_keys(shingles: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.
     return key(rare[longest >= size], own), np.concatenate(longer)
 
 
-def _rare_keys(batches: Iterator[pa.RecordBatch], counts: Broadcast) -> Iterator[pa.RecordBatch]:
+def _rare_keys(batches: Iterator[pa.RecordBatch], counts: Broadcast, met: Broadcast | None = None) -> Iterator[pa.RecordBatch]:
+    """Keys of texts as the shorter one of a pair; given ``met``, as the longer one.
+
+    ``met`` has the smallest and the largest home of the shorter texts' keys in each slot, so a
+    longer text gives only keys that a text of another home may have. A group of copies thus
+    gives next to none.
+    """
     for batch in batches:
-        keys = [k for shingles in _shingle_runs(batch.column("words")) for k in rare_keys(shingles, counts.value)]
-        sizes = np.array([len(k) for k in keys], np.int64)
-        row = np.repeat(np.arange(len(keys)), sizes)
-        of = pa.array(row // 2)
-        yield pa.RecordBatch.from_arrays(
-            [as_long(np.concatenate([np.zeros(0, np.uint64), *keys])), batch.column("content").take(of),
-             batch.column("home").take(of), pa.array(row % 2 == 1)], ["key", "content", "home", "longer"])
+        keys = [np.zeros(0, np.uint64)]
+        for home, shingles in zip(batch.column("home").to_pylist(), _shingle_runs(batch.column("words")), strict=True):
+            own, longer = rare_keys(shingles, counts.value)
+            if met is not None:
+                low, high = met.value[:, longer % COUNT_SLOTS]
+                own = longer[(low < home) | (high > home)]
+            keys.append(own)
+        of = pa.array(np.repeat(np.arange(batch.num_rows), [len(k) for k in keys[1:]]))
+        yield pa.RecordBatch.from_arrays([as_long(np.concatenate(keys)), batch.column("content").take(of), batch.column("home").take(of)],
+                                         ["key", "content", "home"])
 
 
 def _rare_pairs(texts: DataFrame) -> DataFrame:
     """Pairs of ``texts`` (content, home, words) with different homes that may be similar."""
-    spark = texts.sparkSession
-    found = texts.select("words").mapInArrow(_slot_counts, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(COUNT_SLOTS, np.int64)
-    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
-    shared = spark.sparkContext.broadcast(counts)
-    keys = stored(texts.mapInArrow(lambda batches: _rare_keys(batches, shared),
-                                   "key bigint, content bigint, home bigint, longer boolean"), "rare-shingles")
-    shorter = keys.where("not longer").select("key", F.col("content").alias("other"), F.col("home").alias("others"))
-    return (keys.where("longer").join(shorter, "key").where("home <> others")
+    share = texts.sparkSession.sparkContext.broadcast
+    counts, columns = share(shared_counts(texts)), "key bigint, content bigint, home bigint"
+    shorter = stored(texts.mapInArrow(lambda batches: _rare_keys(batches, counts), columns), "rare-shingles")
+    found = shorter.groupBy(F.col("key").bitwiseAND(COUNT_SLOTS - 1).alias("slot")).agg(F.min("home").alias("low"), F.max("home").alias("high")).toArrow()
+    homes = np.repeat([[2**63 - 1], [-2**63]], COUNT_SLOTS, axis=1)
+    homes[:, found["slot"].to_numpy()] = found["low"].to_numpy(), found["high"].to_numpy()
+    met = share(homes)
+    longer = texts.mapInArrow(lambda batches: _rare_keys(batches, counts, met), columns)
+    shorter = shorter.select("key", F.col("content").alias("other"), F.col("home").alias("others"))
+    return (longer.join(shorter, "key").where("home <> others")
             .select("content", "other", F.lit(0).cast("bigint").alias("weight")).distinct())
 
 
@@ -266,6 +293,10 @@ def _links(signed: DataFrame, documents: DataFrame) -> DataFrame:
     tries = left.drop("weight").join(leaders, "sketch").where("content <> other").select("content", "other", "weight").distinct()
     near = _aligned(tries, sequences, "like-leaders")
     homes = near.groupBy("content").agg(F.max(F.struct("weight", "other"))["other"].alias("home"))
+    # A leader may be like a leader of more texts, whose home is then that of both.
+    for _ in range(2):
+        above = homes.select(F.col("content").alias("home"), F.col("home").alias("above"))
+        homes = homes.join(above, "home", "left").select("content", F.coalesce("above", "home").alias("home"))
     parts = left.join(homes, "content", "left").select("sketch", "content", F.coalesce("home", "content").alias("home"))
     several = (parts.groupBy("sketch").agg(F.count("*").alias("n"), F.min("home").alias("a"), F.max("home").alias("b"))
                .where("n > 2 and a < b").select("sketch"))

@@ -3,6 +3,7 @@ from itertools import combinations
 
 import numpy as np
 
+from procnet.llm import near_duplicates as operator
 from procnet.llm.near_duplicates import COUNT_SLOTS, aligned, near_duplicates, one_of_each, rare_keys, similar
 
 
@@ -112,6 +113,27 @@ def test_links_of_a_common_passage_and_of_copies_unlike_their_leader(spark):
     assert all(got[i] == i for i in range(153, 303))
 
 
+def test_copies_of_one_text_give_next_to_no_keys(spark, monkeypatch):
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choices("abcdefgh", k=5))
+    base, keys = [word() for _ in range(140)], []
+    edited = lambda words, places: [word() if i in places else w for i, w in enumerate(words)]
+    texts = [edited(base, rng.sample(range(140), 3)) for _ in range(150)] + [base, base[:100], base[:100] + [word()]]
+    stored = operator.stored
+
+    def counted(df, name):
+        table = stored(df, name)
+        if name == "rare-shingles":
+            keys.append(table.count())
+        return table
+
+    monkeypatch.setattr(operator, "stored", counted)
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    got = {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: 0 if i < 151 else 151 for i in range(153)}
+    assert sum(keys) < len(texts)
+
+
 def test_order_counts(spark):
     rng = random.Random(1)
     parts = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(60)) for _ in range(6)]
