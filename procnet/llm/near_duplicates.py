@@ -42,6 +42,8 @@ COUNT_SLOTS = 2**21
 _PLACE_BITS = 26
 _PLACE_MASK = np.uint64(2**_PLACE_BITS - 1)
 _NONE = np.uint64(2**64 - 1)
+# Stands for the homes of a slot if there are several.
+_SEVERAL = -1
 
 
 def _shingles(words: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -188,27 +190,25 @@ def _aligned(pairs: DataFrame, sequences: DataFrame, name: str) -> DataFrame:
 
 
 def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(COUNT_SLOTS, np.int64)
-    low, high = np.full(COUNT_SLOTS, 2**63 - 1), np.full(COUNT_SLOTS, -2**63)
+    counts, marks = np.zeros((2, COUNT_SLOTS), np.int32)
     for batch in batches:
-        for home, shingles in zip(batch.column("home").to_pylist(), _shingle_runs(batch.column("words")), strict=True):
+        for mark, shingles in zip(batch.column("mark").to_pylist(), _shingle_runs(batch.column("words")), strict=True):
             slots = shingles % COUNT_SLOTS
             np.add.at(counts, slots, 1)
-            low[slots] = np.minimum(low[slots], home)
-            high[slots] = np.maximum(high[slots], home)
+            marks[slots] = np.where((marks[slots] == 0) | (marks[slots] == mark), mark, _SEVERAL)
     slots = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (slots, counts[slots], low[slots], high[slots])], ["slot", "n", "low", "high"])
+    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (slots, counts[slots], marks[slots])], ["slot", "n", "mark"])
 
 
-def shared_counts(texts: DataFrame) -> np.ndarray:
-    """How often the shingles of each slot occur in ``texts`` (home, words); 1 if in one home only.
+def _shared_counts(texts: DataFrame) -> np.ndarray:
+    """How often the shingles of each slot occur in ``texts`` (mark, words); 1 if in one home only.
 
     Pairs of one home are not looked for, so what only its texts share is shared by no pair.
     """
-    found = (texts.select("home", "words").mapInArrow(_slot_counts, "slot bigint, n bigint, low bigint, high bigint")
-             .groupBy("slot").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
-             .where("low < high").select("slot", "n").toArrow())
-    counts = np.ones(COUNT_SLOTS, np.int64)
+    found = (texts.select("mark", "words").mapInArrow(_slot_counts, "slot bigint, n int, mark int").groupBy("slot")
+             .agg(F.least(F.sum("n"), F.lit(2**31 - 1)).cast("int").alias("n"), F.min("mark").alias("low"), F.max("mark").alias("high"))
+             .where(f"low < high or low = {_SEVERAL}").select("slot", "n").toArrow())
+    counts = np.ones(COUNT_SLOTS, np.int32)
     counts[found["slot"].to_numpy()] = found["n"].to_numpy()
     return counts
 
@@ -242,17 +242,16 @@ def rare_keys(shingles: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.
 def _rare_keys(batches: Iterator[pa.RecordBatch], counts: Broadcast, met: Broadcast | None = None) -> Iterator[pa.RecordBatch]:
     """Keys of texts as the shorter one of a pair; given ``met``, as the longer one.
 
-    ``met`` has the smallest and the largest home of the shorter texts' keys in each slot, so a
-    longer text gives only keys that a text of another home may have. A group of copies thus
-    gives next to none.
+    ``met`` marks the home of the shorter texts' keys in each slot, so a longer text gives only
+    keys that a text of another home may have. A group of copies thus gives next to none.
     """
     for batch in batches:
         keys = [np.zeros(0, np.uint64)]
-        for home, shingles in zip(batch.column("home").to_pylist(), _shingle_runs(batch.column("words")), strict=True):
+        for mark, shingles in zip(batch.column("mark").to_pylist(), _shingle_runs(batch.column("words")), strict=True):
             own, longer = rare_keys(shingles, counts.value)
             if met is not None:
-                low, high = met.value[:, longer % COUNT_SLOTS]
-                own = longer[(low < home) | (high > home)]
+                there = met.value[longer % COUNT_SLOTS]
+                own = longer[(there != 0) & (there != mark)]
             keys.append(own)
         of = pa.array(np.repeat(np.arange(batch.num_rows), [len(k) for k in keys[1:]]))
         yield pa.RecordBatch.from_arrays([as_long(np.concatenate(keys)), batch.column("content").take(of), batch.column("home").take(of)],
@@ -262,12 +261,16 @@ def _rare_keys(batches: Iterator[pa.RecordBatch], counts: Broadcast, met: Broadc
 def _rare_pairs(texts: DataFrame) -> DataFrame:
     """Pairs of ``texts`` (content, home, words) with different homes that may be similar."""
     share = texts.sparkSession.sparkContext.broadcast
-    counts, columns = share(shared_counts(texts)), "key bigint, content bigint, home bigint"
+    # Homes are hashes, of which 31 bits tell them apart in tables of slots.
+    mark = F.greatest(F.shiftrightunsigned("home", 33), F.lit(1)).cast("int")
+    texts = texts.withColumn("mark", mark)
+    counts, columns = share(_shared_counts(texts)), "key bigint, content bigint, home bigint"
     shorter = stored(texts.mapInArrow(lambda batches: _rare_keys(batches, counts), columns), "rare-shingles")
-    found = shorter.groupBy(F.col("key").bitwiseAND(COUNT_SLOTS - 1).alias("slot")).agg(F.min("home").alias("low"), F.max("home").alias("high")).toArrow()
-    homes = np.repeat([[2**63 - 1], [-2**63]], COUNT_SLOTS, axis=1)
-    homes[:, found["slot"].to_numpy()] = found["low"].to_numpy(), found["high"].to_numpy()
-    met = share(homes)
+    found = shorter.groupBy(F.col("key").bitwiseAND(COUNT_SLOTS - 1).alias("slot")).agg(
+        F.when(F.min(mark) == F.max(mark), F.min(mark)).otherwise(_SEVERAL).alias("mark")).toArrow()
+    marks = np.zeros(COUNT_SLOTS, np.int32)
+    marks[found["slot"].to_numpy()] = found["mark"].to_numpy()
+    met = share(marks)
     longer = texts.mapInArrow(lambda batches: _rare_keys(batches, counts, met), columns)
     shorter = shorter.select("key", F.col("content").alias("other"), F.col("home").alias("others"))
     return (longer.join(shorter, "key").where("home <> others")
