@@ -8,6 +8,8 @@ the whole extract and returns the result DataFrame without collecting it. Jobs t
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ from procnet.operators import tender_graph as tenders
 from procnet.plans import graph_build
 from procnet.session import checkpoint_root, scratch_path
 from procnet.sources import graph_store, schemas
-from procnet.sources.tables import read_bids, read_partners, read_registry, read_responses, read_star
+from procnet.sources.tables import Star, read_bids, read_partners, read_registry, read_responses, read_star
 from procnet.streaming import contract_stream
 
 ARRIVAL_CUTOFF = "2026-01-01 00:00:00+00:00"
@@ -283,9 +285,15 @@ def linked_split_purchases(spark: SparkSession, source: str) -> DataFrame:
 
 def similar_object_purchases(spark: SparkSession, source: str) -> DataFrame:
     """Small contracts of one agency for nearly the same thing within 30 days."""
-    records = rec.resolve_records(AuditContext(spark, source).star)
+    star = AuditContext(spark, source).star
+    return objects.similar_object_purchases(contracts_with_text_ids(star), objects.small_purchase_texts(star.fact))
+
+
+def contracts_with_text_ids(star: Star) -> DataFrame:
+    """Graph contracts with a ``text_id`` in place of their description, which is never shuffled."""
+    named = replace(star, fact=star.fact.withColumn("objeto_contrato", objects.text_id("objeto_contrato")))
     columns = ["contract_id", "agency_id", "supplier_id", "total_value", "signed_on", "description"]
-    return objects.similar_object_purchases(ent.graph_contracts(records, columns))
+    return ent.graph_contracts(rec.resolve_records(named), columns).withColumnRenamed("description", "text_id")
 
 
 def spend_by_agency_supplier(spark: SparkSession, source: str) -> DataFrame:
