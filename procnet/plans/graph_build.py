@@ -8,7 +8,7 @@ extract is loaded; the sample load keeps the top records of the top multi-agency
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -157,15 +157,17 @@ def insert_delivery(star: Star, existing: ent.ProcurementGraph, later: DataFrame
     return graph_store.write_report(outcomes, path, "insert_outcomes")
 
 
-def sample_records(star: Star, records: DataFrame, k: int = 80, n: int = 200) -> DataFrame:
+def sample_records(star: Star, k: int = 80, n: int = 200) -> DataFrame:
     """The ``n`` highest-value records of the ``k`` top multi-agency supplier keys.
 
-    The top-``k`` table has at most ``k`` rows and is broadcast. Order: raw total
-    descending with nulls first, then contract key, then arrival; ``position`` is 1-based.
+    The top-``k`` table has at most ``k`` rows and is broadcast. It picks fact rows and
+    suppliers before they are joined, so no row of another supplier is shuffled. Order: raw
+    total descending with nulls first, then contract key, then arrival; ``position`` is 1-based.
     """
     top = top_multi_agency_suppliers(star.fact, k).where(F.col("cnpj_contratada").isNotNull())
-    cand = records.join(F.broadcast(top.select(F.col("cnpj_contratada").alias("raw_supplier"))),
-                        "raw_supplier", "left_semi")
+    top = F.broadcast(graph_store.stored(top.select("cnpj_contratada"), "top-suppliers"))
+    fact, suppliers = (table.join(top, "cnpj_contratada", "left_semi") for table in (star.fact, star.suppliers))
+    cand = resolve_records(replace(star, fact=fact, suppliers=F.broadcast(suppliers)))
     order = [F.col("raw_total").desc_nulls_first(), F.col("contract_id").asc(), F.col("arrived_at").asc()]
     kept = cand.orderBy(*order).limit(n)
     return kept.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
@@ -181,8 +183,8 @@ def sample_multi_agency_load(star: Star, registry: DataFrame, path: str, k: int
                              n: int = 200) -> SampleLoad:
     """Sample load of the top multi-agency suppliers: select, enrich, load with first write
     winning, link."""
-    records = resolve_records(star)
-    kept = sample_records(star, records, k, n).checkpoint()
+    checkpoint_root(star.fact.sparkSession)
+    kept = sample_records(star, k, n).checkpoint()
     build = build_graph(star, registry=registry, records=kept.drop("position"))
     load = load_graph(star, build, path)
     suppliers = load.graph.suppliers

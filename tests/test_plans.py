@@ -6,7 +6,7 @@ no Python evaluation (every expression is a built-in Spark function).
 
 import pytest
 
-from procnet.plans import jobs
+from procnet.plans import graph_build, jobs
 from tests.conftest import data_root
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
@@ -33,3 +33,14 @@ def test_fact_scan_skips_descriptions(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "fato_contratos" in plan
     assert "objeto_contrato" not in plan
+
+
+def test_sample_load_shuffles_no_records_by_supplier(spark):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        plan = executed_plan(graph_build.sample_records(jobs.AuditContext(spark, f"{data_root()}/sf0.001").star))
+    finally:
+        spark.conf.set(limit, before)
+    assert "hashpartitioning(raw_supplier" not in plan
