@@ -55,6 +55,11 @@ def _col(col: Column | str) -> Column:
 VERSION_KEY = ["id_contrato_pncp", "atualizado_em"]
 
 
+def text_id(col: Column | str) -> Column:
+    """The 16 bytes that stand for a text, so that long texts need not be carried along."""
+    return F.unhex(F.md5(_col(col)))
+
+
 def plain_text(col: Column | str) -> Column:
     """Text in lower case without accents, equal for composed and decomposed spellings.
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from procnet.functions.text import plain_text
+from procnet.functions.text import plain_text, text_id
 from procnet.operators.pairs import MAX_DAYS, NO_BID_LIMIT, signing_bucket
 from procnet.operators.skew import DEFAULT_CELL_ROWS, grid_join
 from procnet.sources.graph_store import stored
@@ -14,11 +14,6 @@ from procnet.sources.graph_store import stored
 COMMON, OF_ALL = 3, 5
 
 
-def text_id(text: str) -> Column:
-    """The 16 bytes that stand for a text, so that long texts need not be carried along."""
-    return F.unhex(F.md5(F.col(text)))
-
-
 def small_purchase_texts(fact: DataFrame, threshold: int = NO_BID_LIMIT) -> DataFrame:
     """Each different description among rows worth less than ``threshold``, with its ``text_id``."""
     small = F.coalesce("valor_global", F.lit(0)) < threshold

@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from procnet.functions.text import VERSION_KEY, digits_only, strip_ws
+from procnet.functions.text import VERSION_KEY, digits_only, strip_ws, text_id
 from procnet.operators.combine import side_by_side
 from procnet.sources.tables import Star
 
@@ -72,6 +72,11 @@ def resolve_records(star: Star) -> DataFrame:
         *RECORD_COLUMNS, "raw_total", "raw_supplier")
 
 
+def with_text_ids(star: Star) -> Star:
+    """``star`` with the ``text_id`` of each description in its place, for the joins of its rows."""
+    return replace(star, fact=star.fact.withColumn("objeto_contrato", text_id("objeto_contrato")))
+
+
 def denormalized_contracts(star: Star) -> DataFrame:
     """Each resolving fact row joined to its agency, supplier and method; repeats kept."""
     return resolve_records(star).select(*RECORD_COLUMNS)

@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from procnet.functions.text import digits_only, party_type, strip_ws, utc_month
+from procnet.functions.text import digits_only, party_type, strip_ws, text_id, utc_month
 from procnet.operators import addresses as addr_ops
 from procnet.operators import entities as ent
 from procnet.operators.combine import side_by_side
 from procnet.operators.links import same_address_links
-from procnet.operators.records import key_violations, one_supplier_per_tax_id, resolve_records
+from procnet.operators.records import key_violations, one_supplier_per_tax_id, resolve_records, with_text_ids
 from procnet.operators.reports import load_summary
 from procnet.operators.spend import top_multi_agency_suppliers
 from procnet.session import checkpoint_root
@@ -210,9 +210,13 @@ def incremental_graph_load(star: Star, registry: DataFrame, path: str,
     base = path.rstrip("/")
     # The records are resolved once and staged by arrival month, so a pass reads only the
     # files of its own months. Staging is derived from the input alone, so a resumed load
-    # rewrites it unchanged.
+    # rewrites it unchanged. Descriptions, the bulk of a record, are staged once each and join
+    # only the contracts that are stored.
     staging = f"{base}/_staging"
-    (resolve_records(star).withColumn("_month", utc_month("arrived_at"))
+    texts = star.fact.select(F.col("objeto_contrato").alias("description")).where("description is not null").distinct()
+    texts = graph_store.write_report(texts.withColumn("_text", text_id("description")), base, "_descriptions")
+    (resolve_records(with_text_ids(star)).withColumn("_month", utc_month("arrived_at"))
+     .drop("agency_name", "unit_code", "unit_name", "modality_name", "raw_supplier")
      .write.mode("overwrite").partitionBy("_month").parquet(staging))
     records = spark.read.parquet(staging)
     tax_ids = addr_ops.supplier_tax_ids(star.suppliers)
@@ -235,9 +239,7 @@ def incremental_graph_load(star: Star, registry: DataFrame, path: str,
         return graph_store.read_or_empty(spark, f"{base}/{name}", stored_schema[name])
 
     def append_by_month(df: DataFrame, name: str) -> None:
-        # Rows of a month go to few files, those of a large month to several tasks.
-        (df.hint("rebalance", F.col("loaded_month"))
-         .write.mode("append").partitionBy("loaded_month").parquet(f"{base}/{name}"))
+        df.write.mode("append").partitionBy("loaded_month").parquet(f"{base}/{name}")
 
     step = months_per_pass or max(len(pending), 1)
     for group in (pending[i:i + step] for i in range(0, len(pending), step)):
@@ -257,10 +259,13 @@ def incremental_graph_load(star: Star, registry: DataFrame, path: str,
                           .parquet(f"{base}/{item[0]}"), tables.items()))
         columns = [c for c in ent.CONTRACT_COLUMNS if c != "contract_id"]
         first = ent.first_in_load_order(batch, "contract_id", [*columns, "_month"], "_month")
-        append_by_month(ent.insert_absent(stored("contracts"), first, "contract_id")
-                        .select("contract_id", *columns, F.col("_month").alias("loaded_month")), "contracts")
+        absent = ent.insert_absent(stored("contracts"), first, "contract_id").withColumnsRenamed({"description": "_text", "_month": "loaded_month"})
+        described = absent.join(texts, "_text", "left").select("contract_id", *columns, "loaded_month")
+        # Rows of a month go to few files, those of a large month to several tasks.
+        append_by_month(described.hint("rebalance", F.col("loaded_month")), "contracts")
         # Edges come from the stored contracts, so months replayed after a stop between the two
         # writes still gain theirs. A contract's edges are written together: one tells of all.
+        # The contracts are read month by month, and so their edges need no shuffle.
         inserted, known = (stored(name).where(F.col("loaded_month").isin(names)) for name in ("contracts", "edges"))
         linked = known.where("rel = 'AWARDED'").select(F.col("dst").alias("contract_id"))
         append_by_month(ent.contract_edges(ent.insert_absent(linked, inserted, "contract_id"), "loaded_month"), "edges")

@@ -8,8 +8,6 @@ the whole extract and returns the result DataFrame without collecting it. Jobs t
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -291,9 +289,8 @@ def similar_object_purchases(spark: SparkSession, source: str) -> DataFrame:
 
 def contracts_with_text_ids(star: Star) -> DataFrame:
     """Graph contracts with a ``text_id`` in place of their description, which is never shuffled."""
-    named = replace(star, fact=star.fact.withColumn("objeto_contrato", objects.text_id("objeto_contrato")))
     columns = ["contract_id", "agency_id", "supplier_id", "total_value", "signed_on", "description"]
-    return ent.graph_contracts(rec.resolve_records(named), columns).withColumnRenamed("description", "text_id")
+    return ent.graph_contracts(rec.resolve_records(rec.with_text_ids(star)), columns).withColumnRenamed("description", "text_id")
 
 
 def spend_by_agency_supplier(spark: SparkSession, source: str) -> DataFrame:

@@ -52,7 +52,8 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) ->
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        # The limit tells the planner that nothing is there, and it leaves out joins with it.
+        return spark.createDataFrame([], schema).limit(0)
 
 
 def write_report(df: DataFrame, path: str, name: str) -> DataFrame:

@@ -90,6 +90,17 @@ def test_months_load_alike_in_one_pass_and_one_by_one(spark, tmp_path):
         assert rows_of_spark(one, one.columns) == rows_of_spark(other, one.columns), name
 
 
+def test_months_are_staged_without_texts_and_stored_with_them(spark, tmp_path):
+    source = f"{data_root()}/odd"
+    jobs.incremental_graph_load(spark, source, str(tmp_path))
+    staged = spark.read.parquet(f"{tmp_path}/_staging").where("description is not null")
+    assert staged.where(F.octet_length("description") != 16).count() == 0 < staged.count()
+    fact = spark.read.parquet(f"{source}/fato_contratos.parquet")
+    published = fact.select(F.col("id_contrato_pncp").alias("contract_id"), F.col("objeto_contrato").alias("description"))
+    contracts = spark.read.parquet(f"{tmp_path}/contracts").select("contract_id", "description")
+    assert contracts.exceptAll(contracts.intersect(published)).count() == 0 < contracts.where("description is not null").count()
+
+
 def test_tender_graph_counts_every_input_row(spark, tmp_path):
     source = f"{data_root()}/odd"
     path = str(tmp_path)

@@ -1,5 +1,6 @@
 """Similar purchases: pairs over a period's end, and descriptions that stay out of shuffles."""
 
+from procnet.functions.text import text_id
 from procnet.operators import objects
 from procnet.plans import jobs
 from tests.conftest import data_root
@@ -10,7 +11,7 @@ def test_pairs_meet_over_the_end_of_a_period_whatever_their_order(spark):
     texts = {"a": "Compra de papel sulfite", "b": "papel SULFITE compra", "c": "Obra na ponte"}
     contracts = [("z", "g", "s1", "2023-01-01", "a"), ("y", "g", "s2", "2023-01-20", "b"), ("x", "g", "s1", "2023-02-10", "a"),
                  ("w", "g", "s3", "2023-02-10", "a"), ("v", "g", "s3", "2023-02-10", "c"), ("u", "h", "s3", "2023-02-10", "a")]
-    described = spark.createDataFrame(list(texts.items()), "name string, description string").withColumn("text_id", objects.text_id("description"))
+    described = spark.createDataFrame(list(texts.items()), "name string, description string").withColumn("text_id", text_id("description"))
     rows = spark.createDataFrame(contracts, "contract_id string, agency_id string, supplier_id string, day string, name string")
     rows = rows.join(described, "name").selectExpr("contract_id", "agency_id", "supplier_id", "cast(10 as decimal(18,2)) total_value",
                                                    "cast(day as date) signed_on", "text_id")
